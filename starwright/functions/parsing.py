@@ -43,7 +43,7 @@ def parse_row_id(c: str | Column) -> Column:
 def parse_day_first_date(c: str | Column) -> Column:
     """A date when the text is dd/MM/yyyy naming a real calendar day, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, F.lit("dd/MM/yyyy")))
+    return F.when(c.rlike(DAY_FIRST_DATE), F.try_to_date(c, "dd/MM/yyyy"))
 
 
 def _trim_space(c: Column) -> Column:

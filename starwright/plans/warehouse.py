@@ -29,10 +29,13 @@ def _file_names(feed: DataFrame) -> list[str]:
     return [r[0] for r in feed.select("file_name").distinct().collect()]
 
 
-def audit_star(star: dict[str, DataFrame]) -> None:
-    """Gate: unique keys, and every non-NULL fact key resolvable in its dimension."""
+def audit_star(star: dict[str, DataFrame], written_facts: DataFrame | None = None) -> None:
+    """Gate: unique keys, and every non-NULL key of the facts this load wrote resolvable
+    in its dimension (facts a load leaves untouched keep whatever keys they had)."""
     require_empty(check_unique(star), "unique key check")
-    require_empty(check_references(star).where(F.col("orphan_rows") > 0), "fact key check")
+    facts = star["fact_sales"] if written_facts is None else written_facts
+    require_empty(check_references({**star, "fact_sales": facts}).where(F.col("orphan_rows") > 0),
+                  "fact key check")
 
 
 def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
@@ -117,7 +120,7 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         snap.write("master", batch)
     star = {"dim_products": products, "dim_customers": customers, "dim_geography": geography,
             "fact_sales": facts}
-    audit_star(star)
+    audit_star(star, facts.join(lines.select("Row_ID"), "Row_ID", "left_semi"))
     snap.commit("refresh", files)
     return star
 

@@ -10,11 +10,17 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "starwright", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and UTC as the session time zone."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with adaptive execution on and UTC as the session time zone.
+
+    `driver_memory` matters only in local mode, where the driver JVM runs the tasks.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     builder = (
         builder.config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
