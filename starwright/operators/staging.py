@@ -17,7 +17,9 @@ from starwright.schema import (
     ARRIVAL_COLUMNS, DIM_GEOGRAPHY_COLUMNS, FEED_COLUMNS, MASTER_COLUMNS, REQUIRED_COLUMNS,
 )
 
-ARRIVAL = F.struct(F.col("file_name"), F.col("line_no"))
+def arrival() -> Column:
+    """Arrival order of a landed line: file name, then line number."""
+    return F.struct(F.col("file_name"), F.col("line_no"))
 
 
 def yearly_files(feed: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool) -> DataFrame:
     payload = [c for c in MASTER_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS
     winner = (
         typed.groupBy("Row_ID")
-        .agg(pick(F.struct(*payload), ARRIVAL).alias("_w"))
+        .agg(pick(F.struct(*payload), arrival()).alias("_w"))
         .select("Row_ID", "_w.*")
     )
     return winner if keep_arrival else winner.drop(*ARRIVAL_COLUMNS)
@@ -119,7 +121,7 @@ def upsert_staging(feed: DataFrame) -> DataFrame:
     payload = [c for c in FEED_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS
     return (
         feed.groupBy("Row_ID")
-        .agg(F.max_by(F.struct(*payload), ARRIVAL).alias("_w"))
+        .agg(F.max_by(F.struct(*payload), arrival()).alias("_w"))
         .select("Row_ID", "_w.*")
     )
 
