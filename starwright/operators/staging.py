@@ -72,24 +72,41 @@ def with_reasons(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reasons", rejection_reasons())
 
 
-def quarantine_feed_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed lines into (accepted typed lines, rejected lines with reasons).
+def _typed_with_raw_ship_date(feed: DataFrame) -> DataFrame:
+    return feed.select(*typed_columns(), "file_name", "line_no", F.col("ShipDate").alias("_raw_ship"))
 
-    Rejected lines are reported once per (file_name, line_no).  Accepted lines keep
-    their copies; the keyed merges below make copies harmless.
-    """
-    marked = with_reasons(feed)
-    accepted = type_feed(marked.where(F.size("reasons") == 0).drop("reasons"))
-    rejected = (
-        marked.where(F.size("reasons") > 0)
+
+def _is_accepted() -> Column:
+    """Acceptance over typed columns: typing turns blanks and malformed values into
+    NULL, so a line is accepted when its key and required values survived typing and
+    a ShipDate that was given also parsed."""
+    cond = F.col("Row_ID").isNotNull()
+    for c in REQUIRED_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    return cond & (F.col("ShipDate").isNotNull() | is_blank("_raw_ship"))
+
+
+def accepted_lines(feed: DataFrame) -> DataFrame:
+    """Typed lines that pass every acceptance rule, copies kept."""
+    return _typed_with_raw_ship_date(feed).where(_is_accepted()).drop("_raw_ship")
+
+
+def rejected_lines(feed: DataFrame) -> DataFrame:
+    """Rejected lines with every reason, once per (file_name, line_no)."""
+    return (
+        with_reasons(feed).where(F.size("reasons") > 0)
         .select("file_name", "line_no", "Row_ID", "reasons")
         .dropDuplicates(["file_name", "line_no"])
     )
-    return accepted, rejected
 
 
-def accepted_lines(feed: DataFrame) -> DataFrame:
-    return quarantine_feed_lines(feed)[0]
+def quarantine_feed_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed lines into (accepted typed lines, rejected lines with reasons).
+
+    Rejected lines are reported once per (file_name, line_no).  Accepted lines keep
+    their copies; the keyed merges below make copies harmless.
+    """
+    return accepted_lines(feed), rejected_lines(feed)
 
 
 def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool) -> DataFrame:

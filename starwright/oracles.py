@@ -254,10 +254,9 @@ SELECT ProductID, first_row_id,
 FROM new"""
 
 APPEND_PRODUCTS_SQL = f"""WITH {_master(_YEARLY)},
-firsts AS (SELECT ProductID, arg_min(ProductName, Row_ID) AS ProductName,
-                  arg_min(Category, Row_ID) AS Category, arg_min(SubCategory, Row_ID) AS SubCategory,
-                  MIN(Row_ID) AS first_row_id
-           FROM master GROUP BY ProductID),
+firsts AS (SELECT ProductID, ProductName, Category, SubCategory, Row_ID AS first_row_id FROM (
+               SELECT *, ROW_NUMBER() OVER (PARTITION BY ProductID ORDER BY Row_ID) AS k FROM master)
+           WHERE k = 1),
 new AS (SELECT * FROM firsts WHERE ProductID NOT IN (SELECT ProductID FROM dim_products))
 SELECT ProductKey, ProductID, ProductName, Category, SubCategory FROM dim_products
 UNION ALL
@@ -266,9 +265,10 @@ SELECT (SELECT coalesce(MAX(ProductKey), 0) FROM dim_products)
 FROM new"""
 
 APPEND_LOCATIONS_SQL = f"""WITH {_master(_YEARLY)},
-firsts AS (SELECT PostalCode, City, State, Country, arg_min(Region, Row_ID) AS Region,
-                  MIN(Row_ID) AS first_row_id
-           FROM master GROUP BY PostalCode, City, State, Country),
+firsts AS (SELECT PostalCode, City, State, Country, Region, Row_ID AS first_row_id FROM (
+               SELECT *, ROW_NUMBER() OVER (PARTITION BY PostalCode, City, State, Country
+                                            ORDER BY Row_ID) AS k FROM master)
+           WHERE k = 1),
 new AS (SELECT * FROM firsts f WHERE NOT EXISTS (
             SELECT 1 FROM dim_geography g
             WHERE g.PostalCode IS NOT DISTINCT FROM f.PostalCode AND g.City IS NOT DISTINCT FROM f.City
@@ -280,9 +280,9 @@ SELECT (SELECT coalesce(MAX(GeoKey), 0) FROM dim_geography)
 FROM new"""
 
 APPEND_CUSTOMERS_SQL = f"""WITH {_master(_YEARLY)},
-firsts AS (SELECT CustomerID, arg_min(CustomerName, Row_ID) AS CustomerName,
-                  arg_min(Segment, Row_ID) AS Segment, MIN(Row_ID) AS first_row_id
-           FROM master GROUP BY CustomerID),
+firsts AS (SELECT CustomerID, CustomerName, Segment, Row_ID AS first_row_id FROM (
+               SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY Row_ID) AS k FROM master)
+           WHERE k = 1),
 new AS (SELECT * FROM firsts WHERE CustomerID NOT IN (SELECT CustomerID FROM dim_customers))
 SELECT CustomerKey, CustomerID, CustomerName, Segment, StartDate, EndDate, IsCurrent FROM dim_customers
 UNION ALL
