@@ -42,6 +42,13 @@ def _master(spark, tables_dir, yearly_only=False):
     return S.replace_by_key(feed)
 
 
+def _stored(spark, df: DataFrame) -> DataFrame:
+    """Checkpoint an input that a job reads several times, so the feed is typed once."""
+    from starwright.session import checkpoint_root
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
+
+
 # Analyses ------------------------------------------------------------------
 
 def yoy_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,34 +189,35 @@ def customer_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dimensions and facts ------------------------------------------------------
 
 def assign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_product_keys(_star(spark, tables_dir)["dim_products"], _master(spark, tables_dir))
+    return new_product_keys(_star(spark, tables_dir)["dim_products"],
+                            _stored(spark, _master(spark, tables_dir)))
 
 
 def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_products(_master(spark, tables_dir))
+    return D.build_dim_products(_stored(spark, _master(spark, tables_dir)))
 
 
 def build_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_customers(_master(spark, tables_dir))
+    return D.build_dim_customers(_stored(spark, _master(spark, tables_dir)))
 
 
 def build_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_geography(_master(spark, tables_dir))
+    return D.build_dim_geography(_stored(spark, _master(spark, tables_dir)))
 
 
 def append_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_products(_star(spark, tables_dir)["dim_products"],
-                             _master(spark, tables_dir, yearly_only=True))
+                             _stored(spark, _master(spark, tables_dir, yearly_only=True)))
 
 
 def append_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_locations(_star(spark, tables_dir)["dim_geography"],
-                              _master(spark, tables_dir, yearly_only=True))
+                              _stored(spark, _master(spark, tables_dir, yearly_only=True)))
 
 
 def append_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_customers(_star(spark, tables_dir)["dim_customers"],
-                              _master(spark, tables_dir, yearly_only=True))
+                              _stored(spark, _master(spark, tables_dir, yearly_only=True)))
 
 
 def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +227,8 @@ def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     master = S.replace_by_key(read_feed(spark, tables_dir), keep_arrival=True)
-    return D.scd2_merge(_star(spark, tables_dir)["dim_customers"], D.customer_snapshot(master))
+    snapshot = _stored(spark, D.customer_snapshot(master))
+    return D.scd2_merge(_star(spark, tables_dir)["dim_customers"], snapshot)
 
 
 def build_fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -254,11 +263,12 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def resample_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = read_feed(spark, tables_dir)
-    return R.resample_years(S.replace_by_key(feed), R.high_water_marks(feed))
+    history = _stored(spark, S.replace_by_key(feed))
+    return R.resample_years(history, R.high_water_marks(feed))
 
 
 def segment_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.segment_change_batch(_master(spark, tables_dir, yearly_only=True))
+    return R.segment_change_batch(_stored(spark, _master(spark, tables_dir, yearly_only=True)))
 
 
 def generate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,9 +278,3 @@ def generate_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _end_to_end_run(spark, read_feed(spark, tables_dir), _star(spark, tables_dir),
                            new_work_dir(spark, "run"))
-
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "A", "D", "Q", "R", "S", "W", "annotations",
-    "MASTER_COLUMNS", "STAR_TABLES", "new_work_dir", "read_back_typed", "read_feed", "read_star",
-    "new_product_keys")]

@@ -122,15 +122,25 @@ def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool) -> DataFrame:
 def replace_by_key(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """The typed line store ("Master"): per Row_ID the last accepted arrival.
 
-    A hash aggregate with partial aggregation, so a Row_ID sent many times is
-    reduced on the map side before the shuffle.
+    An aggregate with partial aggregation, so a Row_ID sent many times is reduced
+    on the map side before the shuffle.
     """
-    return _reduce_by_row_id(accepted_lines(feed), F.max_by, keep_arrival)
+    return last_arrivals(accepted_lines(feed), keep_arrival)
 
 
 def insert_if_absent(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Per Row_ID the first accepted arrival; later arrivals of a known Row_ID are ignored."""
-    return _reduce_by_row_id(accepted_lines(feed), F.min_by, keep_arrival)
+    return first_arrivals(accepted_lines(feed), keep_arrival)
+
+
+def last_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """From accepted typed lines, per Row_ID the last arrival."""
+    return _reduce_by_row_id(accepted, F.max_by, keep_arrival)
+
+
+def first_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """From accepted typed lines, per Row_ID the first arrival."""
+    return _reduce_by_row_id(accepted, F.min_by, keep_arrival)
 
 
 def upsert_staging(feed: DataFrame) -> DataFrame:

@@ -379,7 +379,8 @@ GEO_PENETRATION_SQL = """WITH s AS (
            ROUND(CAST(SUM(f.Sales) AS DECIMAL(38, 10)) / COUNT(f.Sales), 2) AS Avg_Order_Value
     FROM fact_sales f JOIN dim_geography g ON g.GeoKey = f.GeoKey GROUP BY 1, 2
 ), m AS (
-    SELECT quantile_cont(Orders, 0.5) AS mo, quantile_cont(CAST(Revenue AS DOUBLE), 0.5) AS mr FROM s
+    SELECT *, (SELECT quantile_cont(Orders, 0.5) FROM s) AS mo,
+              (SELECT quantile_cont(CAST(Revenue AS DOUBLE), 0.5) FROM s) AS mr FROM s
 )
 SELECT Region, State, Orders, CAST(Revenue AS DOUBLE) AS Revenue, CAST(Avg_Order_Value AS DOUBLE) AS Avg_Order_Value,
        CAST(ROUND(CAST(Revenue * 100 AS DECIMAL(38, 12)) / NULLIF((SELECT SUM(Sales) FROM fact_sales), 0), 2)
@@ -388,7 +389,7 @@ SELECT Region, State, Orders, CAST(Revenue AS DOUBLE) AS Revenue, CAST(Avg_Order
        CASE WHEN Orders >= mo AND Revenue <= mr THEN 'High Volume Low Ticket'
             WHEN Orders <= mo AND Revenue >= mr THEN 'Low Volume High Ticket'
             ELSE 'Other' END AS Segment
-FROM s, m"""
+FROM m"""
 
 ORACLES = {
     "yoy_growth": YOY_GROWTH_SQL,

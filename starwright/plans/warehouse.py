@@ -17,8 +17,8 @@ from starwright.operators import dimensions as D
 from starwright.operators.facts import build_fact_sales, upsert_facts
 from starwright.operators.quality import check_references, check_unique, require_empty
 from starwright.operators.staging import (
-    change_files, insert_if_absent, merge_into_master, quarantine_feed_lines, replace_by_key,
-    retype_columns, yearly_files,
+    accepted_lines, change_files, first_arrivals, last_arrivals, merge_into_master,
+    rejected_lines, retype_columns, yearly_files,
 )
 from starwright.schema import MASTER_COLUMNS, STAR_TABLES
 from starwright.sources.snapshots import Warehouse
@@ -52,9 +52,9 @@ def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         return wh.read_all(STAR_TABLES)
     yearly = yearly_files(feed)
     snap = wh.begin()
-    _, rejected = quarantine_feed_lines(yearly)
-    snap.write("quarantine", rejected)
-    master = snap.write("master", insert_if_absent(yearly, keep_arrival=True))
+    snap.write("quarantine", rejected_lines(yearly))
+    accepted = snap.write("accepted", accepted_lines(yearly))
+    master = snap.write("master", first_arrivals(accepted, keep_arrival=True))
     lines = master.select(*MASTER_COLUMNS)
     star = {
         "dim_products": snap.write("dim_products", D.build_dim_products(lines)),
@@ -79,12 +79,14 @@ def import_star(spark: SparkSession, star: dict[str, DataFrame], root: str) -> s
 
 def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
                       t1: dt.datetime | str = D.FIRST_LOAD_TIME,
-                      t2: dt.datetime | str = D.CHANGE_LOAD_TIME) -> dict[str, DataFrame]:
+                      t2: dt.datetime | str = D.CHANGE_LOAD_TIME,
+                      refresh_facts: bool = True) -> dict[str, DataFrame]:
     """Apply the feed files not yet applied: yearly files at t1, then change files at t2.
 
     Products, locations and customers without any version are appended from the
     yearly files; the customer snapshot of all lines (latest batch, then highest
-    Row_ID) is merged as Type 2 history at t2; facts are upserted by Row_ID.  The new
+    Row_ID) is merged as Type 2 history at t2; facts are upserted by Row_ID (with
+    refresh_facts=False they are left as they were, and only dimensions change).  The new
     star is committed only after the SCD2 and key checks pass.  Files already applied
     by a committed load are skipped, so replaying them changes nothing.
     """
@@ -99,10 +101,10 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         return {n: old[n] for n in STAR_TABLES}
 
     snap = wh.begin()
-    _, rejected = quarantine_feed_lines(fresh)
-    snap.write("quarantine", rejected)
-    batch = snap.write("batch", replace_by_key(fresh, keep_arrival=True))
-    yearly_batch = snap.write("yearly_batch", replace_by_key(yearly_files(fresh), keep_arrival=True))
+    snap.write("quarantine", rejected_lines(fresh))
+    accepted = snap.write("accepted", accepted_lines(fresh))
+    batch = snap.write("batch", last_arrivals(accepted, keep_arrival=True))
+    yearly_batch = snap.write("yearly_batch", last_arrivals(yearly_files(accepted), keep_arrival=True))
     y_lines = yearly_batch.select(*MASTER_COLUMNS)
 
     products = snap.write("dim_products", D.append_products(old["dim_products"], y_lines))
@@ -112,15 +114,20 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     customers = snap.write("dim_customers", D.scd2_merge(customers, snapshot, t2))
 
     lines = batch.select(*MASTER_COLUMNS)
-    facts = snap.write("fact_sales", upsert_facts(old["fact_sales"], lines, products, customers,
-                                                  geography))
+    if refresh_facts:
+        facts = snap.write("fact_sales", upsert_facts(old["fact_sales"], lines, products, customers,
+                                                      geography))
+    else:
+        facts = snap.write("fact_sales", old["fact_sales"])
     if "master" in old:
         snap.write("master", merge_into_master(old["master"].select(*batch.columns), batch))
     else:
         snap.write("master", batch)
     star = {"dim_products": products, "dim_customers": customers, "dim_geography": geography,
             "fact_sales": facts}
-    audit_star(star, facts.join(lines.select("Row_ID"), "Row_ID", "left_semi"))
+    written = (facts.join(lines.select("Row_ID"), "Row_ID", "left_semi") if refresh_facts
+               else facts.where(F.lit(False)))
+    audit_star(star, written)
     snap.commit("refresh", files)
     return star
 

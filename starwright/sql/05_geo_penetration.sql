@@ -9,22 +9,23 @@ WITH states AS (
     JOIN dim_geography g ON g.GeoKey = f.GeoKey
     GROUP BY g.Region, g.State
 ),
-medians AS (
-    SELECT median(CAST(Orders AS DOUBLE)) AS mo, median(CAST(Revenue AS DOUBLE)) AS mr FROM states
-),
-total AS (
-    SELECT SUM(Sales) AS t FROM fact_sales
+marked AS (
+    SELECT *,
+           (SELECT median(CAST(Orders AS DOUBLE)) FROM states) AS mo,
+           (SELECT median(CAST(Revenue AS DOUBLE)) FROM states) AS mr,
+           (SELECT SUM(Sales) FROM fact_sales) AS total
+    FROM states
 )
 SELECT s.Region, s.State,
        CAST(s.Orders AS BIGINT) AS Orders,
        CAST(s.Revenue AS DOUBLE) AS Revenue,
        CAST(s.Avg_Order_Value AS DOUBLE) AS Avg_Order_Value,
-       CAST(ROUND(try_divide(s.Revenue * 100, NULLIF(total.t, 0)), 2) AS DOUBLE) AS National_Revenue_Pct,
+       CAST(ROUND(try_divide(s.Revenue * 100, NULLIF(s.total, 0)), 2) AS DOUBLE) AS National_Revenue_Pct,
        CAST(RANK() OVER (PARTITION BY s.Region ORDER BY s.Revenue DESC) AS BIGINT) AS Revenue_Rank,
        CASE
-           WHEN s.Orders >= m.mo AND s.Revenue <= m.mr THEN 'High Volume Low Ticket'
-           WHEN s.Orders <= m.mo AND s.Revenue >= m.mr THEN 'Low Volume High Ticket'
+           WHEN s.Orders >= s.mo AND s.Revenue <= s.mr THEN 'High Volume Low Ticket'
+           WHEN s.Orders <= s.mo AND s.Revenue >= s.mr THEN 'Low Volume High Ticket'
            ELSE 'Other'
        END AS Segment
-FROM states s CROSS JOIN medians m CROSS JOIN total
+FROM marked s
 ORDER BY s.Region, Revenue_Rank

@@ -82,3 +82,13 @@ def test_publish_retypes_postal_codes_and_counts_rows(spark, small, scratch):
     assert counts == {n: star[n].count() for n in STAR_TABLES}
     geo = spark.table("dim_geography")
     assert dict(geo.dtypes)["PostalCode"] == "bigint"
+
+
+def test_refresh_can_leave_facts_untouched(spark, small, scratch):
+    feed, star = small
+    root = f"{scratch}/wh"
+    W.import_star(spark, star, root)
+    new = W.refresh_warehouse(spark, feed, root, refresh_facts=False)
+    assert sorted(map(tuple, new["fact_sales"].collect()), key=str) == \
+        sorted(map(tuple, star["fact_sales"].collect()), key=str)
+    assert new["dim_products"].count() >= star["dim_products"].count()
