@@ -182,6 +182,11 @@ def load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.load_counts(tables)
 
 
+def feed_file_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, rejected, accepted, new and restated Row_IDs."""
+    return Q.feed_file_drift(read_feed(spark, tables_dir), _star(spark, tables_dir)["fact_sales"])
+
+
 def customer_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.customer_history_audit(_star(spark, tables_dir)["dim_customers"])
 

@@ -391,6 +391,26 @@ SELECT Region, State, Orders, CAST(Revenue AS DOUBLE) AS Revenue, CAST(Avg_Order
             ELSE 'Other' END AS Segment
 FROM m"""
 
+FEED_FILE_DRIFT_SQL = f"""WITH {_TYPED},
+lines AS (
+    SELECT DISTINCT ON (file_name, line_no) t.*, f.Row_ID AS raw_id,
+           t.Row_ID IS NOT NULL AND t.OrderID IS NOT NULL AND t.OrderDate IS NOT NULL
+           AND t.ShipMode IS NOT NULL AND t.CustomerID IS NOT NULL AND t.CustomerName IS NOT NULL
+           AND t.Segment IS NOT NULL AND t.Country IS NOT NULL AND t.City IS NOT NULL
+           AND t.State IS NOT NULL AND t.Region IS NOT NULL AND t.ProductID IS NOT NULL
+           AND t.Category IS NOT NULL AND t.ProductName IS NOT NULL AND t.Sales IS NOT NULL
+           AND (t.raw_ship_date IS NULL OR t.raw_ship_date = '' OR t.ShipDate IS NOT NULL) AS ok
+    FROM typed t JOIN feed_lines f USING (file_name, line_no)
+),
+ids AS (SELECT DISTINCT file_name, Row_ID FROM lines WHERE ok)
+SELECT l.file_name, COUNT(*) AS lines, COUNT(*) FILTER (WHERE NOT ok) AS rejected,
+       COUNT(*) FILTER (WHERE ok) AS accepted,
+       (SELECT COUNT(*) FROM ids WHERE ids.file_name = l.file_name
+          AND Row_ID NOT IN (SELECT Row_ID FROM fact_sales)) AS new_row_ids,
+       (SELECT COUNT(*) FROM ids WHERE ids.file_name = l.file_name
+          AND Row_ID IN (SELECT Row_ID FROM fact_sales)) AS restated_row_ids
+FROM lines l GROUP BY l.file_name"""
+
 ORACLES = {
     "yoy_growth": YOY_GROWTH_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
@@ -423,6 +443,7 @@ ORACLES = {
     "customer_snapshot": CUSTOMER_SNAPSHOT_SQL,
     "build_fact_sales": BUILD_FACT_SALES_SQL,
     "customer_history_audit": CUSTOMER_HISTORY_AUDIT_SQL,
+    "feed_file_drift": FEED_FILE_DRIFT_SQL,
 }
 
 
