@@ -8,10 +8,16 @@ files are done.  So a stop at any point and a restart neither lose nor double-ap
 line.  The store is read as "last accepted arrival per Row_ID", where arrival is
 (file_name, line_no): the result does not depend on the order in which files or
 batches were processed, and copies of a line count once.
+
+`compact_line_store` writes the reduced store as a new base and logs the last batch
+it covers; readers then reduce only the base and the batches after it.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,16 +60,48 @@ def start_feed_stream(spark: SparkSession, landing_dir: str, store_dir: str, che
     return writer.start()
 
 
-def read_line_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The line store: per Row_ID the typed values of its last accepted arrival."""
+def _bases_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/_bases"
+
+
+def _latest_base(spark: SparkSession, store_dir: str):
+    try:
+        rows = spark.read.parquet(_bases_path(store_dir)).orderBy(F.col("upto").desc()).limit(1).collect()
+    except AnalysisException:
+        return None
+    return rows[0] if rows else None
+
+
+def _reduced(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per Row_ID the last accepted arrival, with its file_name and line_no."""
     lines = spark.read.parquet(_lines_path(store_dir))
-    payload = [c for c in MASTER_COLUMNS if c != "Row_ID"]
+    base = _latest_base(spark, store_dir)
+    cols = MASTER_COLUMNS + ["file_name", "line_no"]
+    if base is not None:
+        lines = spark.read.parquet(base["path"]).select(*cols).unionByName(
+            lines.where(F.col("batch_id") > base["upto"]).select(*cols))
+    payload = [c for c in cols if c != "Row_ID"]
     return (
         lines.groupBy("Row_ID").agg(F.max_by(F.struct(*payload), arrival()).alias("_w"))
         .select("Row_ID", "_w.*")
     )
 
 
+def read_line_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The line store: per Row_ID the typed values of its last accepted arrival."""
+    return _reduced(spark, store_dir).select(*MASTER_COLUMNS)
+
+
+def compact_line_store(spark: SparkSession, store_dir: str) -> str:
+    """Write the reduced store as a new base covering every batch written so far."""
+    upto = spark.read.parquet(_lines_path(store_dir)).agg(F.max("batch_id")).collect()[0][0]
+    path = f"{store_dir.rstrip('/')}/base/{uuid.uuid4().hex[:12]}"
+    _reduced(spark, store_dir).write.parquet(path)
+    spark.createDataFrame([(path, int(upto))], "path string, upto bigint") \
+        .write.mode("append").parquet(_bases_path(store_dir))
+    return path
+
+
 def read_stream_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(_quarantine_path(store_dir)).drop("batch_id") \
         .dropDuplicates(["file_name", "line_no"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starwright.operators.staging import replace_by_key
 from starwright.schema import FEED_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
 from starwright.sources.csv_files import export_feed, read_back_typed, stage_csv_files
-from starwright.streaming.feed_stream import read_line_store, start_feed_stream
+from starwright.streaming.feed_stream import compact_line_store, read_line_store, start_feed_stream
 
 # Made-up order lines with the awkward text a feed carries.
 AWKWARD = [
@@ -91,6 +91,7 @@ def test_stream_restarts_without_loss_or_double_apply(spark, scratch):
                               files_per_batch=1, available_now=False, processing_time="1 second")
     first.processAllAvailable()
     first.stop()
+    compact_line_store(spark, f"{scratch}/store")
     second = start_feed_stream(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt")
     second.awaitTermination()
     got = read_line_store(spark, f"{scratch}/store")
