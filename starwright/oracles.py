@@ -411,6 +411,64 @@ SELECT l.file_name, COUNT(*) AS lines, COUNT(*) FILTER (WHERE NOT ok) AS rejecte
           AND Row_ID IN (SELECT Row_ID FROM fact_sales)) AS restated_row_ids
 FROM lines l GROUP BY l.file_name"""
 
+def _first_members(key: str, attrs: str, where: str = "TRUE") -> str:
+    return f"""{_master(where)},
+members AS (SELECT {key}, {attrs}, Row_ID AS first_row_id FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY Row_ID) AS k FROM master) WHERE k = 1)"""
+
+
+BUILD_DIM_PRODUCTS_SQL = f"""WITH {_first_members("ProductID", "ProductName, Category, SubCategory")}
+SELECT ROW_NUMBER() OVER (ORDER BY first_row_id) AS ProductKey, ProductID, ProductName, Category, SubCategory
+FROM members"""
+
+BUILD_DIM_CUSTOMERS_SQL = f"""WITH {_first_members("CustomerID", "CustomerName, Segment")}
+SELECT ROW_NUMBER() OVER (ORDER BY first_row_id) AS CustomerKey, CustomerID, CustomerName, Segment,
+       TIMESTAMP '2022-01-01 00:00:00' AS StartDate, CAST(NULL AS TIMESTAMP) AS EndDate, true AS IsCurrent
+FROM members"""
+
+BUILD_DIM_GEOGRAPHY_SQL = f"""WITH {_first_members("PostalCode, City, State, Country", "Region")}
+SELECT ROW_NUMBER() OVER (ORDER BY first_row_id) AS GeoKey, PostalCode, City, State, Country, Region
+FROM members"""
+
+SCD2_MERGE_SQL = f"""WITH {_master()},
+snap AS (SELECT CustomerID, CustomerName, Segment FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY file_name DESC, Row_ID DESC) AS k
+    FROM master) WHERE k = 1),
+paired AS (SELECT c.CustomerKey, c.CustomerID, c.CustomerName IS NOT DISTINCT FROM s.CustomerName
+                  AND c.Segment IS NOT DISTINCT FROM s.Segment AS same
+           FROM dim_customers c JOIN snap s USING (CustomerID) WHERE c.IsCurrent),
+opening AS (SELECT * FROM snap WHERE CustomerID NOT IN (SELECT CustomerID FROM paired WHERE same))
+SELECT CustomerKey, CustomerID, CustomerName, Segment, StartDate,
+       CASE WHEN CustomerKey IN (SELECT CustomerKey FROM paired WHERE NOT same)
+            THEN TIMESTAMP '2022-02-01 00:00:00' ELSE EndDate END AS EndDate,
+       CASE WHEN CustomerKey IN (SELECT CustomerKey FROM paired WHERE NOT same)
+            THEN false ELSE IsCurrent END AS IsCurrent
+FROM dim_customers
+UNION ALL
+SELECT (SELECT coalesce(MAX(CustomerKey), 0) FROM dim_customers) + ROW_NUMBER() OVER (ORDER BY CustomerID),
+       CustomerID, CustomerName, Segment, TIMESTAMP '2022-02-01 00:00:00', CAST(NULL AS TIMESTAMP), true
+FROM opening"""
+
+EXPORT_FEED_SQL = f"""WITH {_master()}
+SELECT {_MASTER_COLS}, CAST(year(OrderDate) AS VARCHAR) || '.csv' AS file_name FROM master"""
+
+STAGE_CSV_SQL = """WITH ids AS (
+    SELECT file_name, Row_ID, COUNT(*) AS n FROM feed_lines
+    WHERE Row_ID IS NOT NULL AND Row_ID <> '' GROUP BY ALL
+), files AS (
+    SELECT file_name, COUNT(*) AS lines,
+           COUNT(*) FILTER (WHERE Row_ID IS NULL OR Row_ID = '') AS blank_ids FROM feed_lines GROUP BY ALL
+)
+SELECT f.file_name,
+       f.blank_ids = 0 AND coalesce(r.repeated, 0) = 0 AS accepted,
+       f.lines, coalesce(r.repeated, 0) AS repeated_row_ids
+FROM files f LEFT JOIN (SELECT file_name, COUNT(*) AS repeated FROM ids WHERE n > 1 GROUP BY ALL) r
+USING (file_name)"""
+
+PUBLISH_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
+    for t in ["dim_products", "dim_customers", "dim_geography", "fact_sales"])
+
 ORACLES = {
     "yoy_growth": YOY_GROWTH_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
@@ -444,8 +502,21 @@ ORACLES = {
     "build_fact_sales": BUILD_FACT_SALES_SQL,
     "customer_history_audit": CUSTOMER_HISTORY_AUDIT_SQL,
     "feed_file_drift": FEED_FILE_DRIFT_SQL,
+    "build_dim_products": BUILD_DIM_PRODUCTS_SQL,
+    "build_dim_customers": BUILD_DIM_CUSTOMERS_SQL,
+    "build_dim_geography": BUILD_DIM_GEOGRAPHY_SQL,
+    "scd2_merge": SCD2_MERGE_SQL,
+    "export_feed": EXPORT_FEED_SQL,
+    "publish_tables": PUBLISH_TABLES_SQL,
+}
+
+# Statements for jobs that first write the landed feed out as files; the entry
+# module pairs them with those jobs.
+FILE_JOB_ORACLES = {
+    "stage_csv": STAGE_CSV_SQL,
+    "stream_feed_to_master": REPLACE_BY_KEY_SQL,
 }
 
 
 def duckdb_sql() -> dict[str, str]:
-    return dict(ORACLES)
+    return {**ORACLES, **FILE_JOB_ORACLES}
