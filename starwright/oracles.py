@@ -449,6 +449,92 @@ SELECT (SELECT coalesce(MAX(CustomerKey), 0) FROM dim_customers) + ROW_NUMBER()
        CustomerID, CustomerName, Segment, TIMESTAMP '2022-02-01 00:00:00', CAST(NULL AS TIMESTAMP), true
 FROM opening"""
 
+BOOTSTRAP_WAREHOUSE_SQL = f"""WITH {_master(_YEARLY, last=False)},
+p AS (SELECT ROW_NUMBER() OVER (ORDER BY Row_ID) AS ProductKey, ProductID, ProductName, Category, SubCategory
+      FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ProductID ORDER BY Row_ID) AS k FROM master) WHERE k = 1),
+c AS (SELECT ROW_NUMBER() OVER (ORDER BY Row_ID) AS CustomerKey, CustomerID, CustomerName
+      FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY Row_ID) AS k FROM master) WHERE k = 1),
+g AS (SELECT ROW_NUMBER() OVER (ORDER BY Row_ID) AS GeoKey, PostalCode, City, State, Country
+      FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY PostalCode, City, State, Country ORDER BY Row_ID) AS k
+            FROM master) WHERE k = 1)
+SELECT m.Row_ID, m.OrderID, m.OrderDate, m.ShipDate, m.ShipMode, p.ProductKey, c.CustomerKey, g.GeoKey, m.Sales
+FROM master m
+LEFT JOIN p ON p.ProductID = m.ProductID AND p.ProductName IS NOT DISTINCT FROM m.ProductName
+           AND p.Category IS NOT DISTINCT FROM m.Category AND p.SubCategory IS NOT DISTINCT FROM m.SubCategory
+LEFT JOIN c ON c.CustomerID = m.CustomerID AND c.CustomerName IS NOT DISTINCT FROM m.CustomerName
+LEFT JOIN g ON g.PostalCode IS NOT DISTINCT FROM m.PostalCode AND g.City IS NOT DISTINCT FROM m.City
+           AND g.State IS NOT DISTINCT FROM m.State AND g.Country IS NOT DISTINCT FROM m.Country"""
+
+REFRESH_WAREHOUSE_SQL = f"""WITH {_TYPED},
+ranked_all AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY Row_ID ORDER BY file_name DESC, line_no DESC) AS rn
+               FROM accepted),
+batch AS (SELECT * FROM ranked_all WHERE rn = 1),
+ranked_yearly AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY Row_ID ORDER BY file_name DESC, line_no DESC) AS rn
+                  FROM accepted WHERE {_YEARLY}),
+yb AS (SELECT * FROM ranked_yearly WHERE rn = 1),
+new_p AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY ProductID ORDER BY Row_ID) AS k FROM yb)
+          WHERE k = 1 AND ProductID NOT IN (SELECT ProductID FROM dim_products)),
+products AS (
+    SELECT ProductKey, ProductID, ProductName, Category, SubCategory FROM dim_products
+    UNION ALL
+    SELECT (SELECT coalesce(MAX(ProductKey), 0) FROM dim_products) + ROW_NUMBER() OVER (ORDER BY Row_ID, ProductID),
+           ProductID, ProductName, Category, SubCategory FROM new_p),
+new_g AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY PostalCode, City, State, Country
+                                                       ORDER BY Row_ID) AS k FROM yb) y
+          WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM dim_geography g
+              WHERE g.PostalCode IS NOT DISTINCT FROM y.PostalCode AND g.City IS NOT DISTINCT FROM y.City
+                AND g.State IS NOT DISTINCT FROM y.State AND g.Country IS NOT DISTINCT FROM y.Country)),
+geography AS (
+    SELECT GeoKey, PostalCode, City, State, Country, Region FROM dim_geography
+    UNION ALL
+    SELECT (SELECT coalesce(MAX(GeoKey), 0) FROM dim_geography) + ROW_NUMBER() OVER (ORDER BY Row_ID),
+           PostalCode, City, State, Country, Region FROM new_g),
+new_c AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY Row_ID) AS k FROM yb)
+          WHERE k = 1 AND CustomerID NOT IN (SELECT CustomerID FROM dim_customers)),
+customers1 AS (
+    SELECT CustomerKey, CustomerID, CustomerName, Segment, StartDate, EndDate, IsCurrent FROM dim_customers
+    UNION ALL
+    SELECT (SELECT coalesce(MAX(CustomerKey), 0) FROM dim_customers) + ROW_NUMBER() OVER (ORDER BY Row_ID, CustomerID),
+           CustomerID, CustomerName, Segment, TIMESTAMP '2022-01-01 00:00:00', CAST(NULL AS TIMESTAMP), true
+    FROM new_c),
+snap AS (SELECT CustomerID, CustomerName, Segment FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY file_name DESC, Row_ID DESC) AS k FROM batch)
+    WHERE k = 1),
+paired AS (SELECT c.CustomerKey, c.CustomerID, c.CustomerName IS NOT DISTINCT FROM s.CustomerName
+                  AND c.Segment IS NOT DISTINCT FROM s.Segment AS same
+           FROM customers1 c JOIN snap s USING (CustomerID) WHERE c.IsCurrent),
+customers AS (
+    SELECT CustomerKey, CustomerID, CustomerName, Segment, StartDate,
+           CASE WHEN CustomerKey IN (SELECT CustomerKey FROM paired WHERE NOT same)
+                THEN TIMESTAMP '2022-02-01 00:00:00' ELSE EndDate END AS EndDate,
+           CASE WHEN CustomerKey IN (SELECT CustomerKey FROM paired WHERE NOT same)
+                THEN false ELSE IsCurrent END AS IsCurrent
+    FROM customers1
+    UNION ALL
+    SELECT (SELECT coalesce(MAX(CustomerKey), 0) FROM customers1) + ROW_NUMBER() OVER (ORDER BY CustomerID),
+           CustomerID, CustomerName, Segment, TIMESTAMP '2022-02-01 00:00:00', CAST(NULL AS TIMESTAMP), true
+    FROM snap WHERE CustomerID NOT IN (SELECT CustomerID FROM paired WHERE same)),
+p AS (SELECT ProductID, ProductName, Category, SubCategory, MIN(ProductKey) AS ProductKey FROM products GROUP BY ALL),
+c AS (SELECT CustomerID, CustomerName, arg_max(CustomerKey, (StartDate, CustomerKey)) AS CustomerKey
+      FROM customers WHERE IsCurrent GROUP BY ALL),
+g AS (SELECT PostalCode, City, State, Country, MIN(GeoKey) AS GeoKey FROM geography GROUP BY ALL),
+restated AS (
+    SELECT b.Row_ID, b.OrderID, b.OrderDate, b.ShipDate, b.ShipMode, p.ProductKey,
+           CASE WHEN oc.CustomerID = b.CustomerID THEN f.CustomerKey ELSE c.CustomerKey END AS CustomerKey,
+           g.GeoKey, b.Sales
+    FROM batch b
+    LEFT JOIN fact_sales f ON f.Row_ID = b.Row_ID
+    LEFT JOIN customers oc ON oc.CustomerKey = f.CustomerKey
+    LEFT JOIN p ON p.ProductID IS NOT DISTINCT FROM b.ProductID AND p.ProductName IS NOT DISTINCT FROM b.ProductName
+               AND p.Category IS NOT DISTINCT FROM b.Category AND p.SubCategory IS NOT DISTINCT FROM b.SubCategory
+    LEFT JOIN c ON c.CustomerID IS NOT DISTINCT FROM b.CustomerID AND c.CustomerName IS NOT DISTINCT FROM b.CustomerName
+    LEFT JOIN g ON g.PostalCode IS NOT DISTINCT FROM b.PostalCode AND g.City IS NOT DISTINCT FROM b.City
+               AND g.State IS NOT DISTINCT FROM b.State AND g.Country IS NOT DISTINCT FROM b.Country)
+SELECT Row_ID, OrderID, OrderDate, ShipDate, ShipMode, ProductKey, CustomerKey, GeoKey, Sales
+FROM fact_sales WHERE Row_ID NOT IN (SELECT Row_ID FROM batch)
+UNION ALL
+SELECT * FROM restated"""
+
 EXPORT_FEED_SQL = f"""WITH {_master()}
 SELECT {_MASTER_COLS}, CAST(year(OrderDate) AS VARCHAR) || '.csv' AS file_name FROM master"""
 
@@ -507,6 +593,8 @@ ORACLES = {
     "build_dim_geography": BUILD_DIM_GEOGRAPHY_SQL,
     "scd2_merge": SCD2_MERGE_SQL,
     "export_feed": EXPORT_FEED_SQL,
+    "bootstrap_warehouse": BOOTSTRAP_WAREHOUSE_SQL,
+    "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
     "publish_tables": PUBLISH_TABLES_SQL,
 }
 
