@@ -24,7 +24,6 @@ from starwright.plans.analyses import run_analyses as _run_analyses
 from starwright.plans.analyses import sql_over_star as _sql_over_star
 from starwright.plans.generate import end_to_end_run as _end_to_end_run
 from starwright.plans.generate import generate_feed_files as _generate_feed_files
-from starwright.schema import MASTER_COLUMNS, STAR_TABLES
 from starwright.session import new_work_dir
 from starwright.sources.csv_files import export_feed as _export_feed
 from starwright.sources.csv_files import read_back_typed

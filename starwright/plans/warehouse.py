@@ -17,7 +17,7 @@ from starwright.operators import dimensions as D
 from starwright.operators.facts import build_fact_sales, upsert_facts
 from starwright.operators.quality import check_references, check_unique, require_empty
 from starwright.operators.staging import (
-    accepted_lines, change_files, first_arrivals, last_arrivals, merge_into_master,
+    accepted_lines, first_arrivals, last_arrivals, merge_into_master,
     rejected_lines, retype_columns, yearly_files,
 )
 from starwright.schema import MASTER_COLUMNS, STAR_TABLES
@@ -160,5 +160,5 @@ def published_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 __all__ = [
     "bootstrap_warehouse", "refresh_warehouse", "publish_tables", "import_star",
-    "published_star", "audit_star", "change_files",
+    "published_star", "audit_star",
 ]
