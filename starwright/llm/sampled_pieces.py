@@ -22,7 +22,7 @@ from sentencepiece import SentencePieceProcessor
 _SPACE = "▁"
 _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
-_MEMORY = 200_000
+_MEMORY = 40_000
 
 
 class PieceSampler:
