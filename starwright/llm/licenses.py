@@ -117,9 +117,10 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
         return [{"license": best[1], "score": best[0], "start": start, "length": len(passage)}] if (
             best[0] >= least) else []
 
-    scanned = F.pandas_udf(lambda texts: pd.Series([scan(t) for t in texts], dtype=object),
-                           "array<struct<license string, score double, start int, length int>>",
-                           F.PandasUDFType.SCALAR)
+    @F.pandas_udf("array<struct<license string, score double, start int, length int>>")
+    def scanned(texts: pd.Series) -> pd.Series:
+        return pd.Series([scan(t) for t in texts], dtype=object)
+
     best = F.array_sort("matches", lambda a, b: F.when(a.score > b.score, -1).when(
         a.score < b.score, 1).otherwise(a.start - b.start))
     return documents.select("doc_id", scanned("text").alias("matches")).select(

@@ -22,6 +22,8 @@ from starwright.llm.sampling import bounded_sample
 
 SIZES = (4, 5)
 BITS = 20
+#: Chi-square from which an n-gram counts as evidence; chance hits would add up in long texts.
+_SIGNIFICANT = 25
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 30.0 if share else -30.0)
     in_toxic = (F.col("toxic") + smoothing) / (total.toxic + 2 * smoothing)
     in_clean = (F.col("clean") + smoothing) / (total.clean + 2 * smoothing)
-    top = counts.where("bucket >= 0").select("bucket", F.log(in_toxic / in_clean).alias("ratio"), (
+    pooled = (F.col("toxic") + F.col("clean") + smoothing) / (total.toxic + total.clean + 2 * smoothing)
+    chi_square = (in_toxic - in_clean) ** 2 / (pooled * (1 - pooled) * (1 / total.toxic + 1 / total.clean))
+    top = counts.where("bucket >= 0").where(chi_square > _SIGNIFICANT).select("bucket", F.log(in_toxic / in_clean).alias("ratio"), (
         (in_toxic - in_clean) * F.log(in_toxic / in_clean)).alias("evidence")).orderBy(
         F.desc("evidence"), "bucket").limit(features).collect()
     buckets = np.array([r.bucket for r in top])
