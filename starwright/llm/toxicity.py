@@ -52,7 +52,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     """Learn from `labels` (doc_id, toxic 0/1) and the texts of those `documents`.
 
     At most about `sample_rows` labelled documents are used, which bounds the labels
-    that are broadcast and the features that reach the driver.  Rows without a label
+    that are broadcast and the features that reach the driver.  If the sample's classes lie
+    apart, the boundary is set a third of the way from the clean ones to the toxic ones, so a
+    text with one toxic word among many that others combine is still found.  Rows without a label
     or document are ignored; conflicting labels of one document count as toxic.  With
     no labelled rows, or only one class, the model gives every text that class's share
     as its score.
@@ -86,8 +88,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     in_clean = (F.col("clean") + smoothing) / (total.clean + 2 * smoothing)
     pooled = (F.col("toxic") + F.col("clean") + smoothing) / (total.toxic + total.clean + 2 * smoothing)
     chi_square = (in_toxic - in_clean) ** 2 / (pooled * (1 - pooled) * (1 / total.toxic + 1 / total.clean))
-    top = counts.where("bucket >= 0").where(chi_square > _SIGNIFICANT).select("bucket", F.log(in_toxic / in_clean).alias("ratio"), (
-        (in_toxic - in_clean) * F.log(in_toxic / in_clean)).alias("evidence")).orderBy(
+    ratio = F.log(in_toxic / in_clean)
+    top = counts.where((F.col("bucket") >= 0) & (chi_square > _SIGNIFICANT)).select(
+        "bucket", ratio.alias("ratio"), ((in_toxic - in_clean) * ratio).alias("evidence")).orderBy(
         F.desc("evidence"), "bucket").limit(features).collect()
     buckets = np.array([r.bucket for r in top])
     ratios = np.array([r.ratio for r in top], np.float32)
@@ -107,7 +110,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     toxic = fitted.toxic.to_numpy()
     w = fit_logistic(x / scale, toxic[:, None], l2=1e-6, steps=600,
                      weight=np.where(toxic, 0.5 / toxic.mean(), 0.5 / (1 - toxic.mean())))
-    return ToxicityModel(buckets, w[:-1, 0] * ratios / scale, float(w[-1, 0]))
+    margin = x / scale @ w[:-1, 0]
+    clean_end, toxic_start = np.quantile(margin[toxic == 0], 0.999), np.quantile(margin[toxic == 1], 0.01)
+    bias = -(2 * clean_end + toxic_start) / 3 if clean_end < toxic_start else float(w[-1, 0])
+    return ToxicityModel(buckets, w[:-1, 0] * ratios / scale, float(bias))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
