@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DIGITS = r"\A[0-9]+\z"
-DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
+DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 # Optional minus, digits, optional dot and digits; the money check allows 14 integer digits.
 DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MONEY_TEXT = r"\A-?[0-9]{1,14}(\.[0-9]+)?\z"
@@ -65,9 +65,9 @@ def is_money_text(c: str | Column) -> Column:
 
 
 def clean_postal_code(c: str | Column) -> Column:
-    """Postal code text: empty or 'nan' become NULL and a trailing '.0' is removed."""
+    """Postal code text: empty, 'nan' or a bare '.0' become NULL and a trailing '.0' is removed."""
     c = _col(c)
-    return F.when(c.isNull() | c.isin("", "nan"), F.lit(None).cast("string")).otherwise(
+    return F.when(c.isNull() | c.isin("", "nan", ".0"), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(c, r"\.0\z", "")
     )
 

@@ -16,6 +16,7 @@ from starwright.operators import analytics as A
 from starwright.operators import dimensions as D
 from starwright.operators import quality as Q
 from starwright.operators import resample as R
+from starwright.operators import sales_views as V
 from starwright.operators import staging as S
 from starwright.operators.facts import build_fact_sales as _build_fact_sales
 from starwright.operators.keys import new_product_keys
@@ -27,7 +28,7 @@ from starwright.plans.generate import generate_feed_files as _generate_feed_file
 from starwright.session import new_work_dir
 from starwright.sources.csv_files import export_feed as _export_feed
 from starwright.sources.csv_files import read_back_typed
-from starwright.sources.tables import read_feed, read_star
+from starwright.sources.tables import read_feed, read_star, read_table, to_utc_ntz
 
 
 def _star(spark, tables_dir):
@@ -89,11 +90,37 @@ def geo_penetration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run_analyses(_star(spark, tables_dir))
+    return _run_analyses(_star(spark, tables_dir), new_work_dir(spark, "analyses"))
 
 
 def sql_over_star(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _sql_over_star(spark, _star(spark, tables_dir))
+    return _sql_over_star(spark, _star(spark, tables_dir), new_work_dir(spark, "sql"))
+
+
+def customer_versions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact lines with the customer version valid at their order date."""
+    s, history = _star(spark, tables_dir), read_table(spark, tables_dir, "customer_history")
+    for bound in ("StartDate", "EndDate"):
+        history = history.withColumn(bound, to_utc_ntz(history, bound))
+    return V.customer_versions_as_of(s["fact_sales"], s["dim_customers"], history)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _star(spark, tables_dir)
+    return V.products_bought_together(s["fact_sales"], s["dim_products"])
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return V.revenue_restatements(read_feed(spark, tables_dir), _star(spark, tables_dir)["fact_sales"])
+
+
+def sales_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales cube, written as a table and registered as temp view `sales_cube`."""
+    out = new_work_dir(spark, "cube")
+    V.sales_cube(_star(spark, tables_dir)).write.parquet(out)
+    cube = spark.read.parquet(out)
+    cube.createOrReplaceTempView("sales_cube")
+    return cube
 
 
 # Feed staging and typing ---------------------------------------------------

@@ -153,12 +153,6 @@ def upsert_staging(feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_master(master: DataFrame, batch: DataFrame) -> DataFrame:
-    """Replace whole Master rows by Row_ID with the batch's rows and add new ones."""
-    kept = master.join(batch.select("Row_ID"), "Row_ID", "left_anti")
-    return kept.unionByName(batch.select(*master.columns))
-
-
 def add_if_absent(master: DataFrame, batch: DataFrame) -> DataFrame:
     """Add the batch's rows whose Row_ID is new; existing rows stay as they are."""
     return master.unionByName(batch.join(master.select("Row_ID"), "Row_ID", "left_anti")

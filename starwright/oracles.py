@@ -310,16 +310,6 @@ LEFT JOIN c ON c.CustomerID IS NOT DISTINCT FROM m.CustomerID AND c.CustomerName
 LEFT JOIN g ON g.PostalCode IS NOT DISTINCT FROM m.PostalCode AND g.City IS NOT DISTINCT FROM m.City
            AND g.State IS NOT DISTINCT FROM m.State AND g.Country IS NOT DISTINCT FROM m.Country"""
 
-YOY_GROWTH_SQL = """WITH y AS (
-    SELECT CAST(year(f.OrderDate) AS BIGINT) AS Year, p.Category, ROUND(SUM(f.Sales), 2) AS Revenue
-    FROM fact_sales f JOIN dim_products p ON p.ProductKey = f.ProductKey
-    WHERE f.OrderDate IS NOT NULL GROUP BY 1, 2
-), l AS (SELECT *, LAG(Revenue) OVER (PARTITION BY Category ORDER BY Year) AS Prev FROM y)
-SELECT Year, Category, CAST(Revenue AS DOUBLE) AS Revenue, CAST(Prev AS DOUBLE) AS Prev_Revenue,
-       CAST(ROUND(CAST((Revenue - Prev) * 100 AS DECIMAL(38, 10)) / NULLIF(Prev, 0), 2) AS DOUBLE) AS yoy_pct
-FROM l"""
-
-
 def _cohort(who: str, source: str) -> str:
     return f"""WITH cy AS (
     SELECT {who} AS who, year(OrderDate) AS Order_Year, SUM(Sales) AS s FROM {source} GROUP BY 1, 2
@@ -337,28 +327,6 @@ COHORT_RETENTION_SQL = _cohort("CustomerKey", "fact_sales")
 COHORT_RETENTION_BY_CUSTOMER_ID_SQL = _cohort(
     "d.CustomerID", "fact_sales f LEFT JOIN dim_customers d USING (CustomerKey)")
 
-_SHARES = """shares AS (
-    SELECT p.ProductID, p.ProductName, p.Category, p.SubCategory, ROUND(SUM(f.Sales), 2) AS Revenue
-    FROM fact_sales f JOIN dim_products p ON p.ProductKey = f.ProductKey GROUP BY ALL
-), pct AS (
-    SELECT *, ROUND(CAST(Revenue * 100 AS DECIMAL(38, 12)) / NULLIF((SELECT SUM(Sales) FROM fact_sales), 0), 6)
-              AS revenue_pct FROM shares
-)"""
-
-
-def _abc(frame: str) -> str:
-    return f"""WITH {_SHARES}, c AS (SELECT *, ROUND(SUM(revenue_pct) OVER ({frame}), 6) AS cum FROM pct)
-SELECT ProductID, ProductName, Category, SubCategory, CAST(Revenue AS DOUBLE) AS Revenue,
-       CAST(revenue_pct AS DOUBLE) AS revenue_pct, CAST(cum AS DOUBLE) AS cumulative_pct,
-       CASE WHEN cum <= 80 THEN 'A' WHEN cum <= 95 THEN 'B' WHEN cum <= 100 THEN 'C' END AS class
-FROM c"""
-
-
-ABC_CLASSES_SQL = _abc("ORDER BY revenue_pct DESC")
-ABC_CLASSES_BY_ROW_SQL = _abc(
-    "ORDER BY revenue_pct DESC, ProductID, ProductName, Category, SubCategory "
-    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW")
-
 SHIPPING_PERFORMANCE_SQL = """WITH modes(ShipMode, lo, hi) AS (
     VALUES ('Same Day', 0, 1), ('First Class', 1, 3), ('Second Class', 2, 5), ('Standard Class', 4, 7)
 ), lines AS (
@@ -374,23 +342,6 @@ SELECT ShipMode,
                        AS DECIMAL(38, 10)) / COUNT(*), 3) AS DOUBLE) AS Anomaly_pct
 FROM lines GROUP BY ShipMode"""
 
-GEO_PENETRATION_SQL = """WITH s AS (
-    SELECT g.Region, g.State, COUNT(DISTINCT f.OrderID) AS Orders, ROUND(SUM(f.Sales), 2) AS Revenue,
-           ROUND(CAST(SUM(f.Sales) AS DECIMAL(38, 10)) / COUNT(f.Sales), 2) AS Avg_Order_Value
-    FROM fact_sales f JOIN dim_geography g ON g.GeoKey = f.GeoKey GROUP BY 1, 2
-), m AS (
-    SELECT *, (SELECT quantile_cont(Orders, 0.5) FROM s) AS mo,
-              (SELECT quantile_cont(CAST(Revenue AS DOUBLE), 0.5) FROM s) AS mr FROM s
-)
-SELECT Region, State, Orders, CAST(Revenue AS DOUBLE) AS Revenue, CAST(Avg_Order_Value AS DOUBLE) AS Avg_Order_Value,
-       CAST(ROUND(CAST(Revenue * 100 AS DECIMAL(38, 12)) / NULLIF((SELECT SUM(Sales) FROM fact_sales), 0), 2)
-            AS DOUBLE) AS National_Revenue_Pct,
-       CAST(RANK() OVER (PARTITION BY Region ORDER BY Revenue DESC) AS BIGINT) AS Revenue_Rank,
-       CASE WHEN Orders >= mo AND Revenue <= mr THEN 'High Volume Low Ticket'
-            WHEN Orders <= mo AND Revenue >= mr THEN 'Low Volume High Ticket'
-            ELSE 'Other' END AS Segment
-FROM m"""
-
 FEED_FILE_DRIFT_SQL = f"""WITH {_TYPED},
 lines AS (
     SELECT DISTINCT ON (file_name, line_no) t.*, f.Row_ID AS raw_id,
@@ -556,13 +507,9 @@ PUBLISH_TABLES_SQL = " UNION ALL ".join(
     for t in ["dim_products", "dim_customers", "dim_geography", "fact_sales"])
 
 ORACLES = {
-    "yoy_growth": YOY_GROWTH_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
     "cohort_retention_by_customer_id": COHORT_RETENTION_BY_CUSTOMER_ID_SQL,
-    "abc_classes": ABC_CLASSES_SQL,
-    "abc_classes_by_row": ABC_CLASSES_BY_ROW_SQL,
     "shipping_performance": SHIPPING_PERFORMANCE_SQL,
-    "geo_penetration": GEO_PENETRATION_SQL,
     "type_feed": TYPE_FEED_SQL,
     "quarantine_feed_lines": QUARANTINE_FEED_LINES_SQL,
     "upsert_staging": UPSERT_STAGING_SQL,

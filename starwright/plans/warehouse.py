@@ -10,23 +10,51 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import dimensions as D
 from starwright.operators.facts import build_fact_sales, upsert_facts
 from starwright.operators.quality import check_references, check_unique, require_empty
 from starwright.operators.staging import (
-    accepted_lines, first_arrivals, last_arrivals, merge_into_master,
-    rejected_lines, retype_columns, yearly_files,
+    accepted_lines, change_files, first_arrivals, last_arrivals, rejected_lines, retype_columns,
+    yearly_files,
 )
-from starwright.schema import MASTER_COLUMNS, STAR_TABLES
+from starwright.schema import FEED_COLUMNS, MASTER_COLUMNS, STAR_TABLES
 from starwright.sources.snapshots import Warehouse
 
 
-def _file_names(feed: DataFrame) -> list[str]:
-    """Names of the feed files present (one per delivery file)."""
-    return [r[0] for r in feed.select("file_name").distinct().collect()]
+class ChangedFileError(ValueError):
+    """Lines of a feed file that an earlier load applied were changed or removed."""
+
+
+def _by_year() -> Column:
+    return F.year("OrderDate")
+
+
+def applied_state(feed: DataFrame) -> DataFrame:
+    """Per feed file its last line number, its number of lines and a checksum of them.
+
+    A line delivered twice counts once.
+    """
+    lines = feed.select("file_name", "line_no", F.xxhash64(*FEED_COLUMNS).alias("_hash")).distinct()
+    return lines.groupBy("file_name").agg(
+        F.max("line_no").alias("last_line"), F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("_hash").cast("decimal(38,0)")).alias("checksum"))
+
+
+def unapplied_lines(feed: DataFrame, applied: DataFrame) -> DataFrame:
+    """Lines of new files and lines appended to files in `applied` (see applied_state).
+
+    Raises ChangedFileError if the part of a file that was applied is no longer the same.
+    """
+    marked = feed.join(applied.select("file_name", "last_line"), "file_name", "left")
+    before = applied_state(marked.where("line_no <= last_line"))
+    changed = before.join(applied, ["file_name", "lines", "checksum"], "left_anti").select(
+        "file_name").limit(1).collect()
+    if changed:
+        raise ChangedFileError(f"lines already applied from {changed[0][0]} have changed")
+    return marked.where("last_line IS NULL OR line_no > last_line").select(*feed.columns)
 
 
 def audit_star(star: dict[str, DataFrame], written_facts: DataFrame | None = None) -> None:
@@ -61,10 +89,11 @@ def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
         "dim_customers": snap.write("dim_customers", D.build_dim_customers(lines, t)),
         "dim_geography": snap.write("dim_geography", D.build_dim_geography(lines)),
     }
-    star["fact_sales"] = snap.write("fact_sales", build_fact_sales(
-        lines, star["dim_products"], star["dim_customers"], star["dim_geography"]))
+    star["fact_sales"] = snap.write_parts("fact_sales", build_fact_sales(
+        lines, star["dim_products"], star["dim_customers"], star["dim_geography"]), _by_year())
     audit_star(star)
-    snap.commit("bootstrap", _file_names(yearly))
+    snap.write("applied", applied_state(yearly))
+    snap.commit("bootstrap")
     return star
 
 
@@ -73,7 +102,10 @@ def import_star(spark: SparkSession, star: dict[str, DataFrame], root: str) -> s
     wh = Warehouse(spark, root)
     snap = wh.begin()
     for name in STAR_TABLES:
-        snap.write(name, star[name])
+        if name == "fact_sales":
+            snap.write_parts(name, star[name], _by_year())
+        else:
+            snap.write(name, star[name])
     return snap.commit("import")
 
 
@@ -81,54 +113,68 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
                       t1: dt.datetime | str = D.FIRST_LOAD_TIME,
                       t2: dt.datetime | str = D.CHANGE_LOAD_TIME,
                       refresh_facts: bool = True) -> dict[str, DataFrame]:
-    """Apply the feed files not yet applied: yearly files at t1, then change files at t2.
+    """Apply the feed lines not yet applied: yearly files at t1, then change files at t2.
 
     Products, locations and customers without any version are appended from the
-    yearly files; the customer snapshot of all lines (latest batch, then highest
-    Row_ID) is merged as Type 2 history at t2; facts are upserted by Row_ID (with
-    refresh_facts=False they are left as they were, and only dimensions change).  The new
-    star is committed only after the SCD2 and key checks pass.  Files already applied
-    by a committed load are skipped, so replaying them changes nothing.
+    yearly files.  Only if the new lines include a change file is the customer snapshot
+    merged as Type 2 history at t2; it covers every line the warehouse has taken in, so one
+    delivery and the same files in several deliveries follow one rule.  Facts are upserted
+    by Row_ID, the last arrival winning even if an older file brings a line later; only the
+    order years that lose or gain a line are written, the others are kept from the last
+    snapshot.  With refresh_facts=False only dimensions change.  The new star is committed only after
+    the SCD2 and key checks pass.  Lines applied by a committed load are skipped, so
+    replaying files changes nothing; lines appended to them later are applied once, and a
+    change to lines already applied raises ChangedFileError.
     """
     wh = Warehouse(spark, root)
     head = wh.latest()
     if head is None:
         raise FileNotFoundError(f"no warehouse at {root}; bootstrap it first")
-    old = wh.read_all(STAR_TABLES + (["master"] if "master" in head["tables"] else []), head["snapshot"])
-    fresh = feed.join(wh.applied_files(), "file_name", "left_anti")
-    files = _file_names(fresh)
-    if not files:
+    old = wh.read_all([*STAR_TABLES, *({"master", "applied"} & set(head["tables"]))])
+    fresh = unapplied_lines(feed, old["applied"]) if "applied" in old else feed
+    if fresh.isEmpty():
         return {n: old[n] for n in STAR_TABLES}
 
     snap = wh.begin()
     snap.write("quarantine", rejected_lines(fresh))
     accepted = snap.write("accepted", accepted_lines(fresh))
-    batch = snap.write("batch", last_arrivals(accepted, keep_arrival=True))
+    batch = last_arrivals(accepted, keep_arrival=True)
+    master = snap.write("master", last_arrivals(old["master"].unionByName(batch), keep_arrival=True)
+                        if "master" in old else batch)
     yearly_batch = snap.write("yearly_batch", last_arrivals(yearly_files(accepted), keep_arrival=True))
     y_lines = yearly_batch.select(*MASTER_COLUMNS)
 
     products = snap.write("dim_products", D.append_products(old["dim_products"], y_lines))
     geography = snap.write("dim_geography", D.append_locations(old["dim_geography"], y_lines))
-    customers = snap.write("customers_t1", D.append_customers(old["dim_customers"], y_lines, t1))
-    snapshot = D.customer_snapshot(batch)
-    customers = snap.write("dim_customers", D.scd2_merge(customers, snapshot, t2))
-
-    lines = batch.select(*MASTER_COLUMNS)
+    customers = D.append_customers(old["dim_customers"], y_lines, t1)
+    if not change_files(fresh).isEmpty():
+        customers = D.scd2_merge(snap.write("customers_t1", customers), D.customer_snapshot(master), t2)
+    customers = snap.write("dim_customers", customers)
+
+    parts = wh.parts("fact_sales")
+    lines = master.join(accepted.select("Row_ID", "file_name", "line_no").distinct(),
+                        ["Row_ID", "file_name", "line_no"], "left_semi").select(*MASTER_COLUMNS)
     if refresh_facts:
-        facts = snap.write("fact_sales", upsert_facts(old["fact_sales"], lines, products, customers,
-                                                      geography))
-    else:
-        facts = snap.write("fact_sales", old["fact_sales"])
-    if "master" in old:
-        snap.write("master", merge_into_master(old["master"].select(*batch.columns), batch))
+        lines = snap.write("new_lines", lines)
+        moved = old["fact_sales"].select("Row_ID", "OrderDate").join(lines.select("Row_ID"), "Row_ID", "left_semi")
+        years = {str(r[0]) if r[0] is not None else "none" for r in moved.select(_by_year()).union(
+            lines.select(_by_year())).distinct().collect()}
+        touched = [parts[y] for y in sorted(years & set(parts))]
+        facts = spark.read.parquet(*touched) if touched else old["fact_sales"].limit(0)
+        written = upsert_facts(facts, lines, products, customers, geography)
     else:
-        snap.write("master", batch)
+        years, written = set(), old["fact_sales"].limit(0)
+    kept = {y: path for y, path in parts.items() if y not in years}
+    facts = snap.write_parts("fact_sales", written, _by_year(), kept)
     star = {"dim_products": products, "dim_customers": customers, "dim_geography": geography,
             "fact_sales": facts}
-    written = (facts.join(lines.select("Row_ID"), "Row_ID", "left_semi") if refresh_facts
-               else facts.where(F.lit(False)))
-    audit_star(star, written)
-    snap.commit("refresh", files)
+    if years:
+        rewritten = spark.read.parquet(*(p for k, p in snap.parts.items() if k.split("/", 1)[1] not in kept))
+        audit_star({**star, "fact_sales": rewritten}, rewritten.join(lines.select("Row_ID"), "Row_ID", "left_semi"))
+    state = applied_state(feed)
+    snap.write("applied", state if "applied" not in old else state.unionByName(
+        old["applied"].join(state, "file_name", "left_anti")))
+    snap.commit("refresh")
     return star
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.schema import (
@@ -35,16 +35,19 @@ def read_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     for name, cols in STAR_COLUMNS.items():
         df = read_table(spark, folder, name)
         if name == "dim_customers":
-            df = df.select(*[to_utc_ntz(spark, df, c) if c in ("StartDate", "EndDate") else F.col(c)
+            df = df.select(*[to_utc_ntz(df, c) if c in ("StartDate", "EndDate") else F.col(c)
                              for c in cols])
         out[name] = df.select(*cols)
     return out
 
 
-def to_utc_ntz(spark: SparkSession, df: DataFrame, c: str):
-    """A timestamp column as timestamp_ntz holding its UTC wall clock."""
-    dtype = dict(df.dtypes)[c]
-    if dtype == "timestamp_ntz":
+def to_utc_ntz(df: DataFrame, c: str) -> Column:
+    """A timestamp column as timestamp_ntz holding its UTC wall clock.
+
+    It is counted from the epoch, so neither the session time zone nor its daylight
+    saving can shift it.
+    """
+    if dict(df.dtypes)[c] == "timestamp_ntz":
         return F.col(c)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), F.col(c).cast("timestamp_ntz")).alias(c)
+    seconds = (F.unix_micros(c).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)).alias(c)
