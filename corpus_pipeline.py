@@ -34,7 +34,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of every group of near duplicates."""
+    """Keep the document with the smallest doc_id of every group of near duplicates.
+
+    A doc_id names one document: of rows that repeat a doc_id, one stays.
+    """
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+        docs = _without(docs, repeated).unionByName(once)
     return _without(docs, simhash.near_duplicates(docs).where("component_id <> doc_id"))
 
 
