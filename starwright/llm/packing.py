@@ -152,6 +152,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
                 yield pd.DataFrame({"doc_id": part.doc_id, "source": part.source, "shard": shard,
                                     "start": start, "tokens": tokens, "ids": ids,
                                     "width": 2 if tokenizer.small else 4})
+        tokenizer.forget()  # the worker lives on and may run other operators next
 
     stored = new_work_dir(spark, "tokens")
     documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source")).mapInPandas(

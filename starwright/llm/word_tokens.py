@@ -42,20 +42,28 @@ class WordTokenizer:
         """Encode and remember a chunk; plain letters, with or without a mark behind, need no splitting."""
         word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in _MARKS else (chunk, "")
         if word.isascii() and word.isalpha():
-            ids = self._word(word.lower()) + (self._word(mark) if mark else b"")
+            lower = word.lower()
+            ids = self._ids.get(lower)
+            if ids is None:  # a lower-case word is a chunk itself, so one memory serves both
+                ids = self._ids[lower] = array("I", [t.id for t in self._encoder.model.tokenize(lower)]).tobytes()
+            ids += self._word(mark) if mark else b""
         else:
             ids = b"".join([self._word(w) for w, _ in self._encoder.pre_tokenizer.pre_tokenize_str(
                 self._encoder.normalizer.normalize_str(chunk))])
         self._ids[chunk] = ids
         return ids
 
+    def forget(self) -> None:
+        """Give back the memory of encoded words."""
+        self._ids.clear()
+        self._words.clear()
+
     def encode(self, text: str) -> bytes:
         """The ids of the text, as little-endian unsigned 32-bit integers."""
         if not self._by_word:
             return np.array(self._plain(text), "<u4").tobytes()
-        if len(self._ids) > _MEMORY:
-            self._ids.clear()
-            self._words.clear()
+        if len(self._ids) + len(self._words) > _MEMORY:
+            self.forget()
         known, learn = self._ids.get, self._learn
         return b"".join([i if (i := known(c)) is not None else learn(c)
                          for c in text.replace("\n", " ").split(" ")])
