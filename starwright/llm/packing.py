@@ -180,15 +180,17 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = layout.pieces(batch.queue.to_numpy(), (batch.before + batch.start).to_numpy(),
-                                  batch.tokens.to_numpy())
-            ids = [memoryview(np.frombuffer(i, f"<u{w}").astype("<u4")).cast("B")
-                   for i, w in zip(batch.ids, batch.width)]
-            low = 4 * found.start
-            found["ids"] = [bytes(ids[r][a:b]) for r, a, b in zip(found.row, low, low + 4 * found.length)]
-            rows = batch.iloc[found.row]
-            yield found.assign(doc_id=rows.doc_id.to_numpy(), doc_tokens=rows.tokens.to_numpy(),
-                               source=rows.source.to_numpy()).drop(columns="row")
+            for at in range(0, len(batch), 500):
+                part = batch[at:at + 500]
+                found = layout.pieces(part.queue.to_numpy(), (part.before + part.start).to_numpy(),
+                                      part.tokens.to_numpy())
+                ids = [memoryview(np.frombuffer(i, f"<u{w}").astype("<u4")).cast("B")
+                       for i, w in zip(part.ids, part.width)]
+                low = 4 * found.start
+                found["ids"] = [bytes(ids[r][a:b]) for r, a, b in zip(found.row, low, low + 4 * found.length)]
+                rows = part.iloc[found.row]
+                yield found.assign(doc_id=rows.doc_id.to_numpy(), doc_tokens=rows.tokens.to_numpy(),
+                                   source=rows.source.to_numpy()).drop(columns="row")
 
     places = broadcast_if_small(places.select("source", "shard", "queue", "before"))
     return encoded.join(places, ["source", "shard"]).mapInPandas(
