@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.joins import broadcast_if_small
-from starwright.llm.word_tokens import word_tokenizer
+from starwright.llm.word_tokens import forget_words, word_tokenizer
 from starwright.session import new_work_dir
 
 END_OF_DOCUMENT = 1
@@ -152,7 +152,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
                 yield pd.DataFrame({"doc_id": part.doc_id, "source": part.source, "shard": shard,
                                     "start": start, "tokens": tokens, "ids": ids,
                                     "width": 2 if tokenizer.small else 4})
-        tokenizer.forget()  # the worker lives on and may run other operators next
 
     stored = new_work_dir(spark, "tokens")
     documents.select("doc_id", "text", F.coalesce("source", F.lit("")).alias("source")).mapInPandas(
@@ -179,6 +178,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
     layout = Layout(totals, np.maximum(rates, 1.0), length, quantum)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget_words()  # all texts are encoded, and the worker may run other operators next
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]

@@ -77,3 +77,9 @@ def word_tokenizer(path: str) -> WordTokenizer:
     if path not in _loaded:
         _loaded[path] = WordTokenizer(path)
     return _loaded[path]
+
+
+def forget_words() -> None:
+    """Give back the memory that this Python worker's tokenizers hold for encoded words."""
+    for tokenizer in _loaded.values():
+        tokenizer.forget()
