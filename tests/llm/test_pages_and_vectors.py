@@ -110,3 +110,12 @@ def test_nearest_vectors_are_nearly_all_found(spark):
     assert np.mean([s >= floor[q] - 1e-9 for (q, _), s in got.items()]) >= 0.9
     assert posting_lists.nearest_vectors(df.limit(0), 5).count() == 0
     assert posting_lists.nearest_vectors(df.where(F.col("vec_id").isin(0, 5)), 5).count() == 2
+
+
+def test_more_lists_are_read_where_neighbours_are_spread_over_many(spark):
+    x = np.random.default_rng(8).normal(size=(8000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {(r.query_id, r.vec_id) for r in posting_lists.nearest_vectors(df, 40, list_rows=16).collect()}
+    want = {(q, v) for q, _, v, _ in best(dict(enumerate(x)), 40, 20)}
+    assert len(got & want) >= 0.95 * len(want)
