@@ -16,11 +16,13 @@ _HELD_ROWS = 1_000_000
 def whole_vectors(embeddings: DataFrame, of: Column) -> DataFrame:
     """(vec_id, vector, dim) of the rows whose vector is not null or empty and has only finite components.
 
-    `of` is the vector as an array of double, derived from the columns of `embeddings`.
+    `of` is the vector as an array of double, derived from the columns of `embeddings`.  A
+    vec_id names one vector: of rows that repeat it, the one with the smallest vector stays.
     """
     finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return embeddings.select("vec_id", of.alias("vector")).where(
-        F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite).withColumn("dim", F.size("vector"))
+        F.col("vec_id").isNotNull() & (F.size("vector") > 0) & finite).groupBy("vec_id").agg(
+        F.min("vector").alias("vector")).withColumn("dim", F.size("vector"))
 
 
 def length_of(vector: str) -> Column:

@@ -119,3 +119,12 @@ def test_more_lists_are_read_where_neighbours_are_spread_over_many(spark):
     got = {(r.query_id, r.vec_id) for r in posting_lists.nearest_vectors(df, 40, list_rows=16).collect()}
     want = {(q, v) for q, _, v, _ in best(dict(enumerate(x)), 40, 20)}
     assert len(got & want) >= 0.95 * len(want)
+
+
+def test_repeated_rows_take_no_place_among_the_neighbours(spark):
+    df, own = vectors(spark)
+    many = df.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(12)))).drop("again")
+    want = list(best({i: np.floor(v * 1024) for i, v in own.items()}, 10, 10))
+    assert sorted(map(tuple, exact_search.exact_top_k(many, 10).collect())) == want
+    found = posting_lists.nearest_vectors(many, 10).groupBy("query_id").count().collect()
+    assert {r["count"] for r in found} == {20}
