@@ -22,8 +22,15 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: those without a letter or text."""
-    found = language.identify_languages(docs, language.fit_languages(docs))
+    """Drop documents whose language can't be told: those without a letter or text.
+
+    Only these go: a text with letters stays however unsure its language is, also if column
+    lang is null in every row, so that no language can be learnt.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return _without(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    found = language.identify_languages(docs, model)
     return _without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 

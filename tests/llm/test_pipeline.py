@@ -23,6 +23,11 @@ def test_one_document_of_each_group_stays(spark):
     assert pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
 
 
+def test_lettered_texts_stay_if_no_language_is_known(spark):
+    docs = table(spark, [(1, words(1), None, "a"), (2, "é", None, "a"), (3, None, None, "a"), (4, "12 ?", None, "a")])
+    assert {r.doc_id for r in pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
+
+
 def test_pipeline_drops_rejected_documents_and_packs_the_rest(spark, scratch):
     # Made-up texts; "grubbish" stands in for abuse.
     rows = [(i, words(i), "en", "a" if i % 3 else None) for i in range(40)]
