@@ -60,7 +60,8 @@ def _frequencies(texts: pd.Series) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample_rows: int = 8_000) -> LanguageModel:
     """Learn the languages in column lang from the texts of at most about `sample_rows` rows.
 
-    `labelled` has doc_id, text and lang; rows with a null text or lang are ignored.
+    `labelled` has doc_id, text and lang; rows with a null text or lang are ignored.  Rare
+    languages are sampled more densely, so that each one is learnt.
     """
     known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
 
@@ -71,7 +72,7 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 8_000) -> LanguageMode
                 yield pd.DataFrame({"lang": part.lang, "x": [
                     r.tobytes() for r in _frequencies(part.text).astype(np.float16)]})
 
-    rows = bounded_sample(known, "doc_id", sample_rows).mapInPandas(
+    rows = bounded_sample(known, "doc_id", sample_rows, "lang").mapInPandas(
         features, "lang string, x binary").toPandas()
     languages = sorted(rows.lang.unique())
     if not languages:

@@ -51,7 +51,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
                  features: int = 512, smoothing: float = 1.0) -> ToxicityModel:
     """Learn from `labels` (doc_id, toxic 0/1) and the texts of those `documents`.
 
-    At most about `sample_rows` labelled documents are used, which bounds the labels
+    At most about `sample_rows` labelled documents are used, more densely chosen from a rare class, which bounds the labels
     that are broadcast and the features that reach the driver.  If the sample's classes lie
     apart, the boundary is set a third of the way from the clean ones to the toxic ones, so a
     text with one toxic word among many that others combine is still found.  Rows without a label
@@ -61,7 +61,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_
     """
     labelled = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(
         F.max("toxic").alias("toxic"))
-    sample = bounded_sample(labelled, "doc_id", sample_rows)
+    sample = bounded_sample(labelled, "doc_id", sample_rows, "toxic")
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(
         "text", F.col("toxic").cast("int").alias("toxic"))
 

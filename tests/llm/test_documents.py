@@ -8,10 +8,12 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starwright.llm import language, licenses, packing, sampled_pieces, simhash, toxicity
 from starwright.llm.components import connected_components
+from starwright.llm.sampling import bounded_sample
 
 DOCS = "doc_id long, text string, lang string, source string, score string, fingerprint string"
 
@@ -107,6 +109,17 @@ def test_languages_of_unseen_and_odd_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_and_labels_are_sampled(spark):
+    rows = [(i, "abc " * 5 if i % 500 else "xyz " * 5, "aa" if i % 500 else "bb") for i in range(1, 2001)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_languages(docs, sample_rows=100)
+    assert model.languages == ["aa", "bb"]
+    labels = docs.select("doc_id", (F.col("lang") == "bb").cast("int").alias("toxic"))
+    sample = bounded_sample(labels, "doc_id", 100, "toxic").groupBy("toxic").count().collect()
+    found = {r.toxic: r["count"] for r in sample}
+    assert found[1] == 4 and 50 < found[0] < 150
+
+
 def test_codewords_differ_in_many_bits():
     for n in (2, 4, 9, 40):
         code = language.codewords(n)
