@@ -2,12 +2,14 @@
 
 A passage matches a template if the Dice coefficient of their normalised word bigrams is
 high enough.  That bounds how much longer or shorter a passage can be than a template it
-matches, so most passages are passed over on their size alone.
+matches, so most passages are passed over on their size alone.  Within longer passages, every
+run of words as long as a template is compared with it.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -90,22 +92,36 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     """Per document: doc_id, license, score, start, length and matches.
 
     `matches` has every passage (a line, or a paragraph of several) that reaches a Dice
-    coefficient of `least` with a template, in order, with the best licence for it; the
+    coefficient of `least` with a template, in order, with the best licence for it, and the
+    best such runs of words within other passages, as far as they overlap no match; the
     other columns give the best match, the first of equals, and are null without one.
     Null and empty texts have no matches.
     """
     known = [(name, bigrams(t)) for name, texts in (templates or TEMPLATES).items() for t in texts]
     known = sorted(((len(b), name, b) for name, b in known if b), key=lambda x: x[:2])
+    sizes = {bigrams(t): len(_WORD.findall(t)) - 1 for texts in (templates or TEMPLATES).values() for t in texts}
+    anchors = frozenset().union(*(b for _, _, b in known))
     #: Dice >= least needs 2 min(a, b) >= least (a + b).
     fewest = min((n for n, _, _ in known), default=1) * least / (2 - least)
     most = max((n for n, _, _ in known), default=0) * (2 - least) / least
 
     def scan(text: str | None) -> list[dict]:
-        found = []
+        found, longer = [], []
         for start, passage in _passages(text or ""):
-            if not fewest <= passage.count(" ") + passage.count("\n") + 1 or len(passage) > 400 * most:
+            if not fewest <= passage.count(" ") + passage.count("\n") + 1:
                 continue
-            found += match(start, passage)
+            whole = match(start, passage) if len(passage) <= 400 * most else []
+            found += whole
+            if not whole:
+                longer.append((start, passage))
+        runs = [m for start, passage in longer for m in within(start, passage)]
+        taken = bytearray(len(text) if runs else 0)
+        for m in found if runs else []:
+            taken[m["start"]:m["start"] + m["length"]] = b"\1" * m["length"]
+        for m in sorted(runs, key=lambda m: (-m["score"], -m["length"], m["start"])):
+            if taken.find(1, m["start"], m["start"] + m["length"]) < 0:
+                taken[m["start"]:m["start"] + m["length"]] = b"\1" * m["length"]
+                found.append(m)
         return sorted(found, key=lambda m: (m["start"], m["length"]))
 
     def match(start: int, passage: str) -> list[dict]:
@@ -117,6 +133,26 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
         return [{"license": best[1], "score": best[0], "start": start, "length": len(passage)}] if (
             best[0] >= least) else []
 
+    def within(start: int, passage: str) -> list[dict]:
+        """Every run of words as long as a template that matches it."""
+        words = _WORD.findall(passage.lower())
+        own = anchors.intersection(zip(words, words[1:]))
+        near = [(n, name, b) for n, name, b in known if len(own) >= least * n and len(own & b) >= least * n]
+        if not near:
+            return []
+        places = [m.span() for m in _WORD.finditer(passage)]
+        words = [passage[low:high].lower() for low, high in places]
+        pairs, found = list(zip(words, words[1:])), []
+        for n, name, b in near:
+            hits = [i for i, pair in enumerate(pairs) if pair in b]
+            for i in hits:
+                run = set(pairs[i:i + sizes[b]])
+                score = 2 * len(run & b) / (max(len(run), n) + n)
+                if score >= least:
+                    low, high = places[i][0], places[hits[bisect_left(hits, i + sizes[b]) - 1] + 1][1]
+                    found.append({"license": name, "score": score, "start": start + low, "length": high - low})
+        return found
+
     @F.pandas_udf("array<struct<license string, score double, start int, length int>>")
     def scanned(texts: pd.Series) -> pd.Series:
         return pd.Series([scan(t) for t in texts], dtype=object)

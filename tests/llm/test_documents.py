@@ -168,6 +168,20 @@ def test_licence_notices_and_their_places(spark):
     assert licenses.find_licenses(documents(spark, [])).count() == 0
 
 
+def test_licence_notices_within_longer_lines(spark):
+    # Made-up notices.
+    texts = ["Copyright 2020 Ann Lee. Released under the MIT License. See the file for details.",
+             f"İ. About this file. {licenses.TEMPLATES['Apache-2.0'][1]} All else is in the manual, which see.",
+             "The band released under the MIT dome a record that no license covers, and then went home.",
+             "Text and pictures are licensed under CC BY-SA 4.0. Code is released under the MIT License, as ever."]
+    rows = {r.doc_id: r for r in licenses.find_licenses(documents(spark, texts)).collect()}
+    found = [[(m.license, texts[i][m.start:m.start + m.length]) for m in rows[i].matches] for i in range(4)]
+    assert found[0] == [("MIT", "Released under the MIT License")]
+    assert [name for name, _ in found[1]] == ["Apache-2.0"] and len(found[1][0][1]) > 200
+    assert found[2] == []
+    assert found[3] == [("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0"), ("MIT", "released under the MIT License")]
+
+
 def segmentations(sampler, text):
     """Every segmentation of a text with its log-probability, by brute force."""
     found = [((), 0.0)]
