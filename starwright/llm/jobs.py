@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import (exact_search, html_text, language, licenses, packing, posting_lists,
-                            sampled_pieces, simhash, toxicity, urls)
+from starwright.llm import (exact_search, html_text, language, licenses, packing, phrase_index,
+                            posting_lists, sampled_pieces, simhash, toxicity, urls)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,17 @@ def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """20 nearest vectors found for every twentieth vector."""
     return posting_lists.nearest_vectors(_table(spark, tables_dir, "embeddings"), queries_every=20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items: hit words, and the items by number and checksum.
+
+    `near_items` counts the items of which only scattered words are close together.
+    """
+    found = phrase_index.find_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    hit = F.aggregate("stretches", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    names = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names.cast("binary"), 256).alias("items_sha256"),
+                        (F.size("stretches") > 0).alias("contaminated"),
+                        F.size("scattered_items").cast("long").alias("near_items"))
