@@ -143,6 +143,13 @@ def first_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame
     return _reduce_by_row_id(accepted, F.min_by, keep_arrival)
 
 
+def first_and_last_arrivals(accepted: DataFrame) -> DataFrame:
+    """From accepted typed lines, per Row_ID the lines of its `first` and `last` arrival."""
+    line = F.struct(*MASTER_COLUMNS, *ARRIVAL_COLUMNS)
+    return accepted.groupBy("Row_ID").agg(F.min_by(line, arrival()).alias("first"),
+                                          F.max_by(line, arrival()).alias("last")).drop("Row_ID")
+
+
 def upsert_staging(feed: DataFrame) -> DataFrame:
     """Text staging: per Row_ID text the last arriving line, nothing typed or validated."""
     payload = [c for c in FEED_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS

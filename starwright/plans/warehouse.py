@@ -9,6 +9,7 @@ recomputed stage start from stored data instead of the feed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ from starwright.operators import dimensions as D
 from starwright.operators.facts import build_fact_sales, upsert_facts
 from starwright.operators.quality import check_references, check_unique, require_empty
 from starwright.operators.staging import (
-    accepted_lines, change_files, first_arrivals, last_arrivals, rejected_lines, retype_columns,
-    yearly_files,
+    accepted_lines, arrival, change_files, first_and_last_arrivals, last_arrivals, rejected_lines,
+    retype_columns, yearly_files,
 )
-from starwright.schema import FEED_COLUMNS, MASTER_COLUMNS, STAR_TABLES
-from starwright.sources.snapshots import Warehouse
+from starwright.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, MASTER_COLUMNS, STAR_TABLES
+from starwright.sources.line_store import LineStore
+from starwright.sources.snapshots import SnapshotWriter, Warehouse
 
 
 class ChangedFileError(ValueError):
@@ -46,17 +48,44 @@ def applied_state(feed: DataFrame) -> DataFrame:
 def unapplied_lines(feed: DataFrame, applied: DataFrame) -> DataFrame:
     """Lines of new files and lines appended to files in `applied` (see applied_state).
 
-    Raises ChangedFileError if the part of a file that was applied is no longer the same.
+    A delivery may hold an applied file in whole or only the lines appended to it.  Raises
+    ChangedFileError if it holds some of the applied lines, but not all, or changed ones.
     """
     marked = feed.join(applied.select("file_name", "last_line"), "file_name", "left")
     before = applied_state(marked.where("line_no <= last_line"))
     changed = before.join(applied, ["file_name", "lines", "checksum"], "left_anti").select(
         "file_name").limit(1).collect()
     if changed:
-        raise ChangedFileError(f"lines already applied from {changed[0][0]} have changed")
+        raise ChangedFileError(f"lines already applied from {changed[0][0]} have changed or are missing")
     return marked.where("last_line IS NULL OR line_no > last_line").select(*feed.columns)
 
 
+def _record_applied(applied: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """The record of applied files with the newly applied lines added."""
+    new = applied_state(fresh)
+    return new if applied is None else applied.unionByName(new).groupBy("file_name").agg(
+        F.max("last_line").alias("last_line"), F.sum("lines").alias("lines"),
+        F.sum("checksum").cast("decimal(38,0)").alias("checksum"))
+
+
+def _describe_customers(snap: SnapshotWriter, known: DataFrame | None, lines: DataFrame, store: LineStore) -> DataFrame:
+    """Store the describing line of every customer after `lines` changed, from those `known` before.
+
+    `lines` carry in `was` the customer that their Row_ID had before.  Only if a describing line
+    went to another customer, or was removed, does the old one need to be looked up in the store.
+    """
+    latest = D.latest_customer_lines(lines.where("file_name IS NOT NULL"))
+    if known is not None:
+        lost = lines.where("was IS NOT NULL AND (file_name IS NULL OR was <> CustomerID)").select(
+            "Row_ID", F.col("was").alias("CustomerID"))
+        lost = snap.write("lost_customers", known.join(lost, ["CustomerID", "Row_ID"], "left_semi").select("CustomerID"))
+        parts = [known.join(lost, "CustomerID", "left_anti"), latest]
+        if not lost.isEmpty():
+            parts.append(D.latest_customer_lines(store.lines().join(lost, "CustomerID", "left_semi")))
+        latest = D.latest_customer_lines(reduce(DataFrame.unionByName, parts))
+    return snap.write("customer_lines", latest)
+
+
 def audit_star(star: dict[str, DataFrame], written_facts: DataFrame | None = None) -> None:
     """Gate: unique keys, and every non-NULL key of the facts this load wrote resolvable
     in its dimension (facts a load leaves untouched keep whatever keys they had)."""
@@ -73,7 +102,8 @@ def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     Lines are accepted as in the quarantine and typed; per Row_ID the first arrival is
     kept.  Dimensions take each member's smallest-Row_ID line, keys are numbered by
     first Row_ID (so a rerun gives the same keys), and facts look the keys up.  When
-    the warehouse already holds a snapshot nothing is done.
+    the warehouse already holds a snapshot nothing is done.  Lines that these files
+    correct wait, in table `pending`, for the first refresh that has something to apply.
     """
     wh = Warehouse(spark, root)
     if wh.exists():
@@ -81,9 +111,8 @@ def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     yearly = yearly_files(feed)
     snap = wh.begin()
     snap.write("quarantine", rejected_lines(yearly))
-    accepted = snap.write("accepted", accepted_lines(yearly))
-    master = snap.write("master", first_arrivals(accepted, keep_arrival=True))
-    lines = master.select(*MASTER_COLUMNS)
+    arrivals = snap.write("arrivals", first_and_last_arrivals(accepted_lines(yearly)))
+    lines = arrivals.select("first.*").select(*MASTER_COLUMNS)
     star = {
         "dim_products": snap.write("dim_products", D.build_dim_products(lines)),
         "dim_customers": snap.write("dim_customers", D.build_dim_customers(lines, t)),
@@ -92,6 +121,11 @@ def bootstrap_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     star["fact_sales"] = snap.write_parts("fact_sales", build_fact_sales(
         lines, star["dim_products"], star["dim_customers"], star["dim_geography"]), _by_year())
     audit_star(star)
+    store = LineStore(wh)
+    last = store.add(snap, arrivals.select("last.*"))
+    snap.write("customer_lines", D.latest_customer_lines(last))
+    snap.write("pending", arrivals.where("struct(first.file_name, first.line_no) <> struct(last.file_name, last.line_no)")
+               .select("last.Row_ID"))
     snap.write("applied", applied_state(yearly))
     snap.commit("bootstrap")
     return star
@@ -121,61 +155,95 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     delivery and the same files in several deliveries follow one rule.  Facts are upserted
     by Row_ID, the last arrival winning even if an older file brings a line later; only the
     order years that lose or gain a line are written, the others are kept from the last
-    snapshot.  With refresh_facts=False only dimensions change.  The new star is committed only after
+    snapshot.  The line store takes in only the lines that changed (see sources.line_store),
+    and customers are described by a stored line each, so older lines are not read again.
+    With refresh_facts=False only dimensions change, and the facts' lines wait for the next
+    refresh that has something to apply.  The new star is committed only after
     the SCD2 and key checks pass.  Lines applied by a committed load are skipped, so
     replaying files changes nothing; lines appended to them later are applied once, and a
-    change to lines already applied raises ChangedFileError.
+    change to lines already applied raises ChangedFileError.  `feed` needs to hold only
+    what was delivered since the last load; nothing else is read or hashed again.
     """
     wh = Warehouse(spark, root)
     head = wh.latest()
     if head is None:
         raise FileNotFoundError(f"no warehouse at {root}; bootstrap it first")
-    old = wh.read_all([*STAR_TABLES, *({"master", "applied"} & set(head["tables"]))])
+    old = wh.read_all(head["tables"])
+    if "withdrawn" in old:
+        feed = feed.join(old["withdrawn"], "file_name", "left_anti").select(*feed.columns)
     fresh = unapplied_lines(feed, old["applied"]) if "applied" in old else feed
     if fresh.isEmpty():
         return {n: old[n] for n in STAR_TABLES}
 
-    snap = wh.begin()
+    snap, store = wh.begin(), LineStore(wh)
     snap.write("quarantine", rejected_lines(fresh))
     accepted = snap.write("accepted", accepted_lines(fresh))
-    batch = last_arrivals(accepted, keep_arrival=True)
-    master = snap.write("master", last_arrivals(old["master"].unionByName(batch), keep_arrival=True)
-                        if "master" in old else batch)
-    yearly_batch = snap.write("yearly_batch", last_arrivals(yearly_files(accepted), keep_arrival=True))
-    y_lines = yearly_batch.select(*MASTER_COLUMNS)
-
+    batch = last_arrivals(accepted, keep_arrival=True).withColumn("was", F.lit(None).cast("string"))
+    known = store.find(accepted, ["file_name", "line_no", "CustomerID"])
+    if known is not None:
+        before = known.select("Row_ID", F.struct("file_name", "line_no").alias("_at"), F.col("CustomerID").alias("_who"))
+        batch = batch.join(before, "Row_ID", "left").where(F.col("_at").isNull() | (F.col("_at") < arrival())) \
+            .withColumn("was", F.col("_who")).drop("_at", "_who")
+    changed = snap.write("changed_lines", batch)
+    store.add(snap, changed)
+    described = _describe_customers(snap, old.get("customer_lines"), changed, store)
+
+    y_lines = snap.write("yearly_batch", last_arrivals(yearly_files(accepted)))
     products = snap.write("dim_products", D.append_products(old["dim_products"], y_lines))
     geography = snap.write("dim_geography", D.append_locations(old["dim_geography"], y_lines))
     customers = D.append_customers(old["dim_customers"], y_lines, t1)
     if not change_files(fresh).isEmpty():
-        customers = D.scd2_merge(snap.write("customers_t1", customers), D.customer_snapshot(master), t2)
+        customers = D.scd2_merge(snap.write("customers_t1", customers),
+                                 described.select(*CUSTOMER_COLUMNS), t2)
     customers = snap.write("dim_customers", customers)
 
-    parts = wh.parts("fact_sales")
-    lines = master.join(accepted.select("Row_ID", "file_name", "line_no").distinct(),
-                        ["Row_ID", "file_name", "line_no"], "left_semi").select(*MASTER_COLUMNS)
+    dims = {"dim_products": products, "dim_customers": customers, "dim_geography": geography}
     if refresh_facts:
-        lines = snap.write("new_lines", lines)
-        moved = old["fact_sales"].select("Row_ID", "OrderDate").join(lines.select("Row_ID"), "Row_ID", "left_semi")
-        years = {str(r[0]) if r[0] is not None else "none" for r in moved.select(_by_year()).union(
-            lines.select(_by_year())).distinct().collect()}
-        touched = [parts[y] for y in sorted(years & set(parts))]
-        facts = spark.read.parquet(*touched) if touched else old["fact_sales"].limit(0)
-        written = upsert_facts(facts, lines, products, customers, geography)
+        lines = changed.select(*MASTER_COLUMNS)
+        if "pending" in old:
+            waiting = old["pending"].join(lines.select("Row_ID"), "Row_ID", "left_anti")
+            lines = snap.write("new_lines", lines.unionByName(store.find(waiting, MASTER_COLUMNS[1:])))
+        facts = _write_facts(wh, snap, dims, lines)
     else:
-        years, written = set(), old["fact_sales"].limit(0)
+        facts = old["fact_sales"]
+        snap.keep("fact_sales")
+        audit_star({**dims, "fact_sales": facts.limit(0)})
+        if "pending" in old:
+            changed = changed.select("Row_ID").union(old["pending"]).distinct()
+        snap.write("pending", changed.select("Row_ID"))
+    snap.write("applied", _record_applied(old.get("applied"), fresh))
+    if "withdrawn" in old:
+        snap.keep("withdrawn")
+    snap.commit("refresh")
+    return {**dims, "fact_sales": facts}
+
+
+def _write_facts(wh: Warehouse, snap: SnapshotWriter, dims: dict[str, DataFrame], lines: DataFrame,
+                 rows: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:
+    """Write the order years that lose or gain a fact and return all facts.
+
+    Stored feed `lines` are upserted by Row_ID; finished fact `rows` replace those of their
+    Row_ID, and `removed` Row_IDs go.
+    """
+    spark, parts, old = wh.spark, wh.parts("fact_sales"), wh.read("fact_sales")
+    ids = reduce(DataFrame.union, [x.select("Row_ID") for x in (lines, rows, removed) if x is not None])
+    gained = reduce(DataFrame.union, [x.select("OrderDate") for x in (lines, rows) if x is not None])
+    lost = old.select("Row_ID", "OrderDate").join(ids, "Row_ID", "left_semi").select("OrderDate")
+    years = {str(r[0]) if r[0] is not None else "none"
+             for r in lost.union(gained).select(_by_year()).distinct().collect()}
+    touched = [parts[y] for y in sorted(years & set(parts))]
+    facts = spark.read.parquet(*touched) if touched else old.limit(0)
+    written = upsert_facts(facts, lines, dims["dim_products"], dims["dim_customers"], dims["dim_geography"])
+    if rows is not None:
+        written = written.join(rows.select("Row_ID"), "Row_ID", "left_anti").unionByName(rows.select(*FACT_COLUMNS))
+    if removed is not None:
+        written = written.join(removed, "Row_ID", "left_anti")
     kept = {y: path for y, path in parts.items() if y not in years}
     facts = snap.write_parts("fact_sales", written, _by_year(), kept)
-    star = {"dim_products": products, "dim_customers": customers, "dim_geography": geography,
-            "fact_sales": facts}
-    if years:
-        rewritten = spark.read.parquet(*(p for k, p in snap.parts.items() if k.split("/", 1)[1] not in kept))
-        audit_star({**star, "fact_sales": rewritten}, rewritten.join(lines.select("Row_ID"), "Row_ID", "left_semi"))
-    state = applied_state(feed)
-    snap.write("applied", state if "applied" not in old else state.unionByName(
-        old["applied"].join(state, "file_name", "left_anti")))
-    snap.commit("refresh")
-    return star
+    new = [p for k, p in snap.parts.items() if k.startswith("fact_sales/") and k.split("/", 1)[1] not in kept]
+    rewritten = spark.read.parquet(*new) if new else facts.limit(0)
+    audit_star({**dims, "fact_sales": rewritten}, rewritten.join(lines.select("Row_ID"), "Row_ID", "left_semi"))
+    return facts
 
 
 def publish_tables(spark: SparkSession, star: dict[str, DataFrame], root: str,
