@@ -281,6 +281,14 @@ def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.refresh_warehouse(spark, read_feed(spark, tables_dir), root)["fact_sales"]
 
 
+def withdraw_delivery(spark: SparkSession, tables_dir: str, year: int = 2019) -> DataFrame:
+    """What every order line holds after the feed files of one delivery year are undone."""
+    root, feed = new_work_dir(spark, "warehouse"), read_feed(spark, tables_dir)
+    W.import_star(spark, _star(spark, tables_dir), root)
+    W.refresh_warehouse(spark, feed, root)
+    return W.withdraw_delivery(spark, feed, root, year)["order_lines"]
+
+
 def publish_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "published")
     return W.publish_tables(spark, _star(spark, tables_dir), root)

@@ -150,6 +150,22 @@ def first_and_last_arrivals(accepted: DataFrame) -> DataFrame:
                                           F.max_by(line, arrival()).alias("last")).drop("Row_ID")
 
 
+def without_files(accepted: DataFrame, facts: DataFrame, withdrawn: Column) -> DataFrame:
+    """What each Row_ID holds once the files that `withdrawn` is true for never arrived.
+
+    Columns: Row_ID; `line`, the last accepted line of the other files, else the row of `facts`
+    (with a null file_name and only its own columns filled), else null; and `restored`, true if a
+    withdrawn file supplied the values before.
+    """
+    line = [c for c in MASTER_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS
+    published = facts.select("Row_ID", *[(F.col(c) if c in facts.columns else F.lit(None)).cast(
+        accepted.schema[c].dataType).alias(c) for c in line])
+    states = accepted.select("Row_ID", *line).unionByName(published)
+    gone = F.coalesce(withdrawn, F.lit(False))
+    return states.groupBy("Row_ID").agg(F.max_by(F.struct(*line), F.when(~gone, arrival())).alias("line"),
+                                        F.max_by(gone, arrival()).alias("restored"))
+
+
 def upsert_staging(feed: DataFrame) -> DataFrame:
     """Text staging: per Row_ID text the last arriving line, nothing typed or validated."""
     payload = [c for c in FEED_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS

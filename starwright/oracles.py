@@ -486,6 +486,23 @@ FROM fact_sales WHERE Row_ID NOT IN (SELECT Row_ID FROM batch)
 UNION ALL
 SELECT * FROM restated"""
 
+WITHDRAW_DELIVERY_SQL = f"""WITH {_TYPED},
+ranked AS (
+    SELECT *, starts_with(file_name, '2019_') AS gone,
+           ROW_NUMBER() OVER (PARTITION BY Row_ID ORDER BY file_name DESC, line_no DESC) AS latest,
+           ROW_NUMBER() OVER (PARTITION BY Row_ID, starts_with(file_name, '2019_')
+                              ORDER BY file_name DESC, line_no DESC) AS latest_of_kind
+    FROM accepted
+),
+undone AS (SELECT Row_ID FROM ranked WHERE latest = 1 AND gone),
+other AS (SELECT * FROM ranked WHERE latest_of_kind = 1 AND NOT gone)
+SELECT Row_ID, OrderID, OrderDate, ShipDate, ShipMode, Sales, file_name AS source_file,
+       Row_ID IN (SELECT Row_ID FROM undone) AS restored
+FROM other
+UNION ALL
+SELECT Row_ID, OrderID, OrderDate, ShipDate, ShipMode, Sales, NULL, Row_ID IN (SELECT Row_ID FROM undone)
+FROM fact_sales WHERE Row_ID NOT IN (SELECT Row_ID FROM other)"""
+
 EXPORT_FEED_SQL = f"""WITH {_master()}
 SELECT {_MASTER_COLS}, CAST(year(OrderDate) AS VARCHAR) || '.csv' AS file_name FROM master"""
 
@@ -542,6 +559,7 @@ ORACLES = {
     "export_feed": EXPORT_FEED_SQL,
     "bootstrap_warehouse": BOOTSTRAP_WAREHOUSE_SQL,
     "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
+    "withdraw_delivery": WITHDRAW_DELIVERY_SQL,
     "publish_tables": PUBLISH_TABLES_SQL,
 }
 

@@ -19,17 +19,25 @@ from starwright.operators.facts import build_fact_sales, upsert_facts
 from starwright.operators.quality import check_references, check_unique, require_empty
 from starwright.operators.staging import (
     accepted_lines, arrival, change_files, first_and_last_arrivals, last_arrivals, rejected_lines,
-    retype_columns, yearly_files,
+    retype_columns, without_files, yearly_files,
 )
 from starwright.schema import CUSTOMER_COLUMNS, FACT_COLUMNS, FEED_COLUMNS, MASTER_COLUMNS, STAR_TABLES
-from starwright.sources.line_store import LineStore
+from starwright.sources.line_store import LINE_COLUMNS, LineStore
 from starwright.sources.snapshots import SnapshotWriter, Warehouse
 
 
+# What later loads need besides the star and the line store, as far as a snapshot has it.
+STATE_TABLES = {"applied", "customer_lines", "pending", "imported_facts", "withdrawn", "order_lines"}
+
+
 class ChangedFileError(ValueError):
     """Lines of a feed file that an earlier load applied were changed or removed."""
 
 
+def _read_state(wh: Warehouse) -> dict[str, DataFrame]:
+    return wh.read_all([*STAR_TABLES, *(STATE_TABLES & set(wh.head()["tables"]))])
+
+
 def _by_year() -> Column:
     return F.year("OrderDate")
 
@@ -138,6 +146,7 @@ def import_star(spark: SparkSession, star: dict[str, DataFrame], root: str) -> s
     for name in STAR_TABLES:
         if name == "fact_sales":
             snap.write_parts(name, star[name], _by_year())
+            snap.keep_parts("imported_facts", {k.split("/", 1)[1]: p for k, p in snap.parts.items()})
         else:
             snap.write(name, star[name])
     return snap.commit("import")
@@ -168,7 +177,7 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     head = wh.latest()
     if head is None:
         raise FileNotFoundError(f"no warehouse at {root}; bootstrap it first")
-    old = wh.read_all(head["tables"])
+    old = _read_state(wh)
     if "withdrawn" in old:
         feed = feed.join(old["withdrawn"], "file_name", "left_anti").select(*feed.columns)
     fresh = unapplied_lines(feed, old["applied"]) if "applied" in old else feed
@@ -212,12 +221,62 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
             changed = changed.select("Row_ID").union(old["pending"]).distinct()
         snap.write("pending", changed.select("Row_ID"))
     snap.write("applied", _record_applied(old.get("applied"), fresh))
-    if "withdrawn" in old:
-        snap.keep("withdrawn")
+    for name in {"withdrawn", "imported_facts"} & set(old):
+        snap.keep(name)
     snap.commit("refresh")
     return {**dims, "fact_sales": facts}
 
 
+def withdraw_delivery(spark: SparkSession, feed: DataFrame, root: str, year: int) -> dict[str, DataFrame]:
+    """Undo the applied feed files of one delivery year, those named `year`_...
+
+    `feed` holds all landed files, since older lines come back from them.  Every Row_ID returns to
+    its last accepted line in the other files, else to the fact that the warehouse was started
+    with, else it goes.  The snapshot also holds `order_lines`, what every Row_ID now holds and
+    where it comes from, and `removed_lines`, the Row_IDs that went.  Later refreshes skip the
+    withdrawn files.  Dimension members and customer history stay, as facts of other files may
+    use them.  Withdrawing the same year again changes nothing.
+    """
+    wh = Warehouse(spark, root)
+    old = _read_state(wh)
+    if "withdrawn" in old:
+        feed = feed.join(old["withdrawn"], "file_name", "left_anti")
+    taken = feed.join(old["applied"].select("file_name", "last_line"), "file_name").where("line_no <= last_line")
+    ours = F.col("file_name").startswith(f"{year}_")
+    names = taken.where(ours).select("file_name").distinct()
+    if names.isEmpty():
+        return {n: old[n] for n in [*STAR_TABLES, "order_lines"] if n in old}
+
+    snap, store = wh.begin(), LineStore(wh)
+    found = snap.write("line_versions", without_files(
+        accepted_lines(taken), old.get("imported_facts", old["fact_sales"].limit(0)), ours))
+    order_lines = snap.write("order_lines", found.where("line IS NOT NULL").select(
+        "Row_ID", *[f"line.{c}" for c in ("OrderID", "OrderDate", "ShipDate", "ShipMode", "Sales")],
+        F.col("line.file_name").alias("source_file"), "restored"))
+    removed = snap.write("removed_lines", found.where("line IS NULL").select("Row_ID"))
+
+    changed = found.where("restored")
+    if "pending" in old:
+        changed = changed.unionByName(found.where("NOT restored").join(old["pending"], "Row_ID", "left_semi"))
+    before = store.find(changed, ["CustomerID"]).withColumnRenamed("CustomerID", "was")
+    changed = snap.write("changed_lines", changed.select("Row_ID", "line.*").join(before, "Row_ID", "left"))
+    store.add(snap, changed.select(*[F.when(F.col("file_name").isNotNull() | (F.lit(c) == "Row_ID"), F.col(c)).alias(c)
+                                     for c in LINE_COLUMNS]))
+    _describe_customers(snap, old["customer_lines"], changed, store)
+    rows = order_lines.where("restored AND source_file IS NULL").select("Row_ID")
+    for name in STAR_TABLES[:-1]:
+        snap.keep(name)
+    facts = _write_facts(wh, snap, {n: old[n] for n in STAR_TABLES[:-1]},
+                         changed.where("file_name IS NOT NULL").select(*MASTER_COLUMNS),
+                         old["imported_facts"].join(rows, "Row_ID", "left_semi") if "imported_facts" in old else None,
+                         removed)
+    for name in {"applied", "imported_facts"} & set(old):
+        snap.keep(name)
+    snap.write("withdrawn", names.union(old["withdrawn"]) if "withdrawn" in old else names)
+    snap.commit("withdraw")
+    return {**{n: old[n] for n in STAR_TABLES[:-1]}, "fact_sales": facts, "order_lines": order_lines}
+
+
 def _write_facts(wh: Warehouse, snap: SnapshotWriter, dims: dict[str, DataFrame], lines: DataFrame,
                  rows: DataFrame | None = None, removed: DataFrame | None = None) -> DataFrame:
     """Write the order years that lose or gain a fact and return all facts.
@@ -273,6 +332,6 @@ def published_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 __all__ = [
-    "bootstrap_warehouse", "refresh_warehouse", "publish_tables", "import_star",
+    "bootstrap_warehouse", "refresh_warehouse", "withdraw_delivery", "publish_tables", "import_star",
     "published_star", "audit_star",
 ]
