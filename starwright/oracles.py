@@ -506,12 +506,14 @@ FROM fact_sales WHERE Row_ID NOT IN (SELECT Row_ID FROM other)"""
 EXPORT_FEED_SQL = f"""WITH {_master()}
 SELECT {_MASTER_COLS}, CAST(year(OrderDate) AS VARCHAR) || '.csv' AS file_name FROM master"""
 
-STAGE_CSV_SQL = """WITH ids AS (
-    SELECT file_name, Row_ID, COUNT(*) AS n FROM feed_lines
+STAGE_CSV_SQL = """WITH lines AS (
+    SELECT DISTINCT file_name, line_no, Row_ID FROM feed_lines
+), ids AS (
+    SELECT file_name, Row_ID, COUNT(*) AS n FROM lines
     WHERE Row_ID IS NOT NULL AND Row_ID <> '' GROUP BY ALL
 ), files AS (
     SELECT file_name, COUNT(*) AS lines,
-           COUNT(*) FILTER (WHERE Row_ID IS NULL OR Row_ID = '') AS blank_ids FROM feed_lines GROUP BY ALL
+           COUNT(*) FILTER (WHERE Row_ID IS NULL OR Row_ID = '') AS blank_ids FROM lines GROUP BY ALL
 )
 SELECT f.file_name,
        f.blank_ids = 0 AND coalesce(r.repeated, 0) = 0 AS accepted,

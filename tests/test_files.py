@@ -99,3 +99,15 @@ def test_stream_restarts_without_loss_or_double_apply(spark, scratch):
     assert sorted(map(tuple, got.select(*MASTER_COLUMNS).collect()), key=str) == \
         sorted(map(tuple, want.collect()), key=str)
     assert got.where("Segment = 'Changed'").count() == 9  # line 7 of the change file is rejected
+
+
+def test_files_with_other_headers_and_odd_names_are_staged_together(spark, scratch):
+    swapped = HEADER.replace("Row ID,Order ID", "Order ID,Row ID")
+    _write(f"{scratch}/in/a b+c%é.csv", HEADER + LINE.format(rid=1))
+    _write(f"{scratch}/in/swapped.csv", swapped + LINE.format(rid=2).replace("2,O-1", "O-1,2"))
+    _write(f"{scratch}/in/empty.csv", HEADER)
+    files = [("one", f"{scratch}/in/a b+c%é.csv"), ("two", f"{scratch}/in/swapped.csv"), ("three", f"{scratch}/in/empty.csv")]
+    report = {tuple(r) for r in stage_csv_files(spark, files, f"{scratch}/st").collect()}
+    assert report == {("one", True, 1, 0), ("two", True, 1, 0), ("three", True, 0, 0)}
+    staged = spark.read.parquet(f"{scratch}/st/staging").collect()
+    assert {(r.file_name, r.Row_ID, r.OrderID) for r in staged} == {("one", "1", "O-1"), ("two", "2", "O-1")}
