@@ -301,9 +301,7 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resample_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    feed = read_feed(spark, tables_dir)
-    history = _stored(spark, S.replace_by_key(feed))
-    return R.resample_years(history, R.high_water_marks(feed))
+    return R.resample_feed(read_feed(spark, tables_dir))
 
 
 def segment_change_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

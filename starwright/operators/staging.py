@@ -109,8 +109,8 @@ def quarantine_feed_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_lines(feed), rejected_lines(feed)
 
 
-def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool) -> DataFrame:
-    payload = [c for c in MASTER_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS
+def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool, columns: list[str] = MASTER_COLUMNS) -> DataFrame:
+    payload = [c for c in columns if c != "Row_ID"] + ARRIVAL_COLUMNS
     winner = (
         typed.groupBy("Row_ID")
         .agg(pick(F.struct(*payload), arrival()).alias("_w"))
@@ -133,9 +133,10 @@ def insert_if_absent(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     return first_arrivals(accepted_lines(feed), keep_arrival)
 
 
-def last_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """From accepted typed lines, per Row_ID the last arrival."""
-    return _reduce_by_row_id(accepted, F.max_by, keep_arrival)
+def last_arrivals(accepted: DataFrame, keep_arrival: bool = False,
+                  columns: list[str] = MASTER_COLUMNS) -> DataFrame:
+    """From accepted typed lines, per Row_ID the last arrival, with some `columns` or all."""
+    return _reduce_by_row_id(accepted, F.max_by, keep_arrival, columns)
 
 
 def first_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame:
