@@ -25,6 +25,7 @@ from starwright.plans.analyses import run_analyses as _run_analyses
 from starwright.plans.analyses import sql_over_star as _sql_over_star
 from starwright.plans.generate import end_to_end_run as _end_to_end_run
 from starwright.plans.generate import generate_feed_files as _generate_feed_files
+from starwright.schema import CUSTOMER_COLUMNS, LOCATION_COLUMNS, PRODUCT_COLUMNS
 from starwright.session import new_work_dir
 from starwright.sources.csv_files import export_feed as _export_feed
 from starwright.sources.csv_files import read_back_typed
@@ -42,6 +43,12 @@ def _master(spark, tables_dir, yearly_only=False):
     return S.replace_by_key(feed)
 
 
+def _members_source(spark, tables_dir, columns: list[str], yearly_only=False) -> DataFrame:
+    """Only these columns of the line store, for building a dimension."""
+    feed = read_feed(spark, tables_dir)
+    return S.last_arrivals(S.accepted_lines(S.yearly_files(feed) if yearly_only else feed), columns=columns)
+
+
 def _stored(spark, df: DataFrame) -> DataFrame:
     """Checkpoint an input that a job reads several times, so the feed is typed once."""
     from starwright.session import checkpoint_root
@@ -221,34 +228,34 @@ def customer_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return new_product_keys(_star(spark, tables_dir)["dim_products"],
-                            _stored(spark, _master(spark, tables_dir)))
+                            _members_source(spark, tables_dir, ["ProductID"]))
 
 
 def build_dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_products(_stored(spark, _master(spark, tables_dir)))
+    return D.build_dim_products(_members_source(spark, tables_dir, PRODUCT_COLUMNS))
 
 
 def build_dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_customers(_stored(spark, _master(spark, tables_dir)))
+    return D.build_dim_customers(_members_source(spark, tables_dir, CUSTOMER_COLUMNS))
 
 
 def build_dim_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return D.build_dim_geography(_stored(spark, _master(spark, tables_dir)))
+    return D.build_dim_geography(_members_source(spark, tables_dir, LOCATION_COLUMNS))
 
 
 def append_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_products(_star(spark, tables_dir)["dim_products"],
-                             _stored(spark, _master(spark, tables_dir, yearly_only=True)))
+                             _members_source(spark, tables_dir, PRODUCT_COLUMNS, yearly_only=True))
 
 
 def append_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_locations(_star(spark, tables_dir)["dim_geography"],
-                              _stored(spark, _master(spark, tables_dir, yearly_only=True)))
+                              _members_source(spark, tables_dir, LOCATION_COLUMNS, yearly_only=True))
 
 
 def append_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.append_customers(_star(spark, tables_dir)["dim_customers"],
-                              _stored(spark, _master(spark, tables_dir, yearly_only=True)))
+                              _members_source(spark, tables_dir, CUSTOMER_COLUMNS, yearly_only=True))
 
 
 def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -521,6 +521,20 @@ SELECT f.file_name,
 FROM files f LEFT JOIN (SELECT file_name, COUNT(*) AS repeated FROM ids WHERE n > 1 GROUP BY ALL) r
 USING (file_name)"""
 
+SALES_CUBE_SQL = """WITH lines AS (
+    SELECT year(f.OrderDate) AS Year, month(f.OrderDate) AS Month, g.Region, g.State, p.Category, p.SubCategory,
+           f.OrderID, c.CustomerID, f.Sales
+    FROM fact_sales f LEFT JOIN dim_geography g USING (GeoKey) LEFT JOIN dim_products p USING (ProductKey)
+    LEFT JOIN dim_customers c USING (CustomerKey)
+)
+SELECT CASE WHEN GROUPING(Month) = 0 THEN 'month' WHEN GROUPING(Year) = 0 THEN 'year' ELSE 'all' END AS time_level,
+       CASE WHEN GROUPING(State) = 0 THEN 'state' WHEN GROUPING(Region) = 0 THEN 'region' ELSE 'all' END AS place_level,
+       CASE WHEN GROUPING(SubCategory) = 0 THEN 'subcategory' WHEN GROUPING(Category) = 0 THEN 'category'
+            ELSE 'all' END AS product_level,
+       Year, Month, Region, State, Category, SubCategory, COUNT(*) AS Lines, COUNT(DISTINCT OrderID) AS Orders,
+       COUNT(DISTINCT CustomerID) AS Customers, SUM(Sales) AS Revenue
+FROM lines GROUP BY ROLLUP (Year, Month), ROLLUP (Region, State), ROLLUP (Category, SubCategory)"""
+
 PUBLISH_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
     for t in ["dim_products", "dim_customers", "dim_geography", "fact_sales"])
@@ -562,6 +576,7 @@ ORACLES = {
     "bootstrap_warehouse": BOOTSTRAP_WAREHOUSE_SQL,
     "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
     "withdraw_delivery": WITHDRAW_DELIVERY_SQL,
+    "sales_cube": SALES_CUBE_SQL,
     "publish_tables": PUBLISH_TABLES_SQL,
 }
 

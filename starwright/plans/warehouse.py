@@ -180,11 +180,13 @@ def refresh_warehouse(spark: SparkSession, feed: DataFrame, root: str,
     old = _read_state(wh)
     if "withdrawn" in old:
         feed = feed.join(old["withdrawn"], "file_name", "left_anti").select(*feed.columns)
-    fresh = unapplied_lines(feed, old["applied"]) if "applied" in old else feed
+    snap, store = wh.begin(), LineStore(wh)
+    # Stored first: all steps read the delivery, and planning them over its joins takes far longer.
+    fresh = snap.write("delivered", unapplied_lines(feed, old["applied"]) if "applied" in old else feed)
     if fresh.isEmpty():
+        snap.discard()
         return {n: old[n] for n in STAR_TABLES}
 
-    snap, store = wh.begin(), LineStore(wh)
     snap.write("quarantine", rejected_lines(fresh))
     accepted = snap.write("accepted", accepted_lines(fresh))
     batch = last_arrivals(accepted, keep_arrival=True).withColumn("was", F.lit(None).cast("string"))

@@ -10,7 +10,8 @@ line.  The store is read as "last accepted arrival per Row_ID", where arrival is
 batches were processed, and copies of a line count once.
 
 `compact_line_store` writes the reduced store as a new base and logs the last batch
-it covers; readers then reduce only the base and the batches after it.
+it covers; readers then reduce only the base and the batches after it.  The stream does
+so itself at fixed numbers of batches.
 """
 
 from __future__ import annotations
@@ -33,25 +34,34 @@ def _quarantine_path(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/quarantine"
 
 
-def _apply_batch(store_dir: str):
+def _apply_batch(store_dir: str, compact_every: int):
     def apply(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = quarantine_feed_lines(batch)
         accepted.write.mode("overwrite").parquet(f"{_lines_path(store_dir)}/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{_quarantine_path(store_dir)}/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_line_store(batch.sparkSession, store_dir)
     return apply
 
 
 def start_feed_stream(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Start the ingest query; returns the StreamingQuery."""
+                      files_per_batch: int | None = None, available_now: bool = True,
+                      processing_time: str | None = None, bytes_per_batch: int = 10 << 30,
+                      compact_every: int = 50):
+    """Start the ingest query; returns the StreamingQuery.
+
+    A micro-batch takes waiting files up to `bytes_per_batch`, so many small files need few
+    batches; `files_per_batch` bounds their number instead.  After every `compact_every`
+    batches the store is compacted.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", bytes_per_batch)
     stream = (
         spark.readStream.schema(FEED_TEXT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    writer = stream.writeStream.foreachBatch(_apply_batch(store_dir)) \
+    writer = stream.writeStream.foreachBatch(_apply_batch(store_dir, compact_every)) \
         .option("checkpointLocation", checkpoint_dir)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -108,7 +118,7 @@ def read_stream_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def stream_feed_to_master(spark: SparkSession, landing_dir: str, store_dir: str,
-                          checkpoint_dir: str, files_per_batch: int = 1) -> DataFrame:
+                          checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Ingest every landing file not yet processed, then return the line store."""
     query = start_feed_stream(spark, landing_dir, store_dir, checkpoint_dir, files_per_batch)
     query.awaitTermination()

@@ -111,3 +111,18 @@ def test_files_with_other_headers_and_odd_names_are_staged_together(spark, scrat
     assert report == {("one", True, 1, 0), ("two", True, 1, 0), ("three", True, 0, 0)}
     staged = spark.read.parquet(f"{scratch}/st/staging").collect()
     assert {(r.file_name, r.Row_ID, r.OrderID) for r in staged} == {("one", "1", "O-1"), ("two", "2", "O-1")}
+
+
+def test_many_small_files_need_few_batches(spark, scratch):
+    feed = _landing_feed(spark)
+    feed.repartition(30, "Row_ID").write.parquet(f"{scratch}/landing")
+    query = start_feed_stream(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert len(os.listdir(f"{scratch}/store/lines")) == 1
+    # With a few files a batch, the store is compacted on the way and reads the same.
+    query = start_feed_stream(spark, f"{scratch}/landing", f"{scratch}/single", f"{scratch}/ckpt2",
+                              files_per_batch=12, compact_every=2)
+    query.awaitTermination()
+    assert len(spark.read.parquet(f"{scratch}/single/_bases").collect()) == 1
+    rows = [sorted(map(tuple, read_line_store(spark, f"{scratch}/{s}").collect()), key=str) for s in ("store", "single")]
+    assert rows[0] == rows[1] == sorted(map(tuple, replace_by_key(feed).collect()), key=str)
