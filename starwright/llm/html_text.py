@@ -1,7 +1,7 @@
 """Main text of web pages by comparing each page with its nearest neighbour on the host.
 
-Pages of a host are ordered by URL path and each is paired with a neighbour.  The text
-lines of both are aligned by their longest common subsequence; lines they share are
+Pages of a host are ordered by URL path and each is paired with the nearest one that is not
+a copy or another edition of it.  The text lines of both are aligned by their longest common subsequence; lines they share are
 template text and are deleted.  The markup then settles what a comparison can't: lines in
 menus, adverts, forms and the like go even if no neighbour has them, and lines of an
 article element stay even if the neighbour is a copy of the page.
@@ -16,14 +16,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.joins import broadcast_if_small
 from starwright.llm.urls import host_of, path_of
-from starwright.operators.ordering import row_number
+from starwright.operators.ordering import row_number, running_total
 
 OPEN, ARTICLE, FURNITURE = 0, 1, 2
+_STRETCH = 1000
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|svg|noscript|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -136,12 +137,21 @@ def shared_lines(a: list[int], b: list[int], table_bits: int = 1 << 31) -> list[
     return found[::-1]
 
 
-def template_lines(pages: DataFrame) -> DataFrame:
-    """(page_id, deleted) with the places of template lines, for the pages that have any.
+def _likeness(a: list[int], b: list[int], sizes: dict[int, int]) -> float:
+    """The share of the text of two pages that lies in lines which both have in the same order."""
+    total = sum(sizes[x] for x in a) + sum(sizes[x] for x in b)
+    return 2 * sum(sizes[a[i]] for i in shared_lines(a, b)) / total if total else 1.0
 
-    Only line hashes are compared and shuffled.  A page is aligned with the page before
-    it in the path order of its host, the first page of a host with the one after it; a
-    page alone on its host, or without a host, has no template lines.
+
+def template_lines(pages: DataFrame, copy: float = 0.8) -> DataFrame:
+    """(page_id, version, deleted) with the places of template lines, for the pages that have any.
+
+    Only line hashes are compared and shuffled.  Pages follow one another in the path order of
+    their host.  A page that shares at least `copy` of its text with the page before it is a copy
+    or another edition of it, and says nothing about the template; such pages form a group.  A
+    page is aligned with the last page before its group, or with the first one after it at the
+    beginning of a host.  Pages of a host that are all alike, and those without a host or
+    page_id, have no template lines.  `version` tells rows of one page_id apart.
     """
 
     def hashes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -150,31 +160,54 @@ def template_lines(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame({
                 "lines": [np.array([xxhash.xxh64_intdigest(t) for _, t in f], np.uint64).view(np.int64)
                           for f in found],
+                "sizes": [[len(t) for _, t in f] for f in found],
                 "free": [[i for i, (kind, _) in enumerate(f) if kind == OPEN] for f in found]})
 
+    @F.pandas_udf("boolean")
+    def differs(lines: pd.Series, sizes: pd.Series, before: pd.Series, before_sizes: pd.Series) -> pd.Series:
+        return pd.Series([b is None or _likeness(list(a), list(b), dict(zip(a, n)) | dict(zip(b, m))) < copy
+                          for a, n, b, m in zip(lines, sizes, before, before_sizes)], dtype=bool)
+
+    @F.pandas_udf("array<int>")
     def deleted(lines: pd.Series, free: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([sorted(set(o) & set(shared_lines(list(a), list(b)))) if b is not None else []
-                          for a, o, b in zip(lines, free, other)])
+        return pd.Series([sorted(set(o) & set(shared_lines(list(a), list(b)))) for a, o, b in zip(lines, free, other)])
 
     slim = pages.where("page_id IS NOT NULL").select(
-        "page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
-        F.pandas_udf(hashes, "lines array<long>, free array<int>")("html").alias("found")).where(
-        "host <> ''").select("page_id", "host", "path", "found.*")
-    placed = row_number(slim, [F.col("host"), F.col("path"), F.col("page_id")], "place")
-    beside = placed.select("host", "lines", F.explode(F.array(
-        F.struct((F.col("place") + 1).alias("place"), F.lit(0).alias("choice")),
-        F.struct((F.col("place") - 1).alias("place"), F.lit(1).alias("choice")))).alias("to"))
-    other = beside.groupBy("host", F.col("to.place").alias("place")).agg(
-        F.min_by("lines", "to.choice").alias("other"))
-    return placed.join(other, ["host", "place"]).select("page_id", F.pandas_udf(deleted, "array<int>")(
-        "lines", "free", "other").alias("deleted")).where("size(deleted) > 0")
+        "page_id", _version(), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
+        F.pandas_udf(hashes, "lines array<long>, sizes array<int>, free array<int>")("html").alias("found")).where(
+        "host <> ''").select("page_id", "version", "host", "path", "found.*")
+    placed = row_number(slim, [F.col(c) for c in ("host", "path", "page_id", "version")], "place")
+    before = placed.select("host", (F.col("place") + 1).alias("place"), F.col("lines").alias("before"),
+                           F.col("sizes").alias("before_sizes"))
+    begun = placed.join(before, ["host", "place"], "left").withColumn(
+        "new", differs("lines", "sizes", "before", "before_sizes").cast("long")).select(
+        "page_id", "version", "host", "place", "lines", "free", "new")
+    grouped = running_total(begun, [F.col("place")], "group", F.col("new"))
+    groups = grouped.groupBy("group").agg(F.min("host").alias("host"), F.min("place").alias("first"),
+                                          F.max("place").alias("last"))
+    # Of a large group, each stretch of pages has its own row to meet, so none gathers in one task.
+    stretch = lambda first: F.floor((F.col("place") - first) / _STRETCH)
+    beside = groups.select("host", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(
+        (F.col("last") - F.col("first")) / _STRETCH))).alias("stretch"), F.explode(F.array(
+            F.struct((F.col("first") - 1).alias("place"), F.lit(0).alias("choice")),
+            F.struct((F.col("last") + 1).alias("place"), F.lit(1).alias("choice")))).alias("to"))
+    other = beside.select("host", "group", "stretch", "to.*").join(
+        placed.select("host", "place", "lines"), ["host", "place"]).groupBy("group", "stretch").agg(
+        F.min_by("lines", "choice").alias("other"))
+    return grouped.join(groups.select("group", "first"), "group").withColumn("stretch", stretch(F.col("first"))).join(
+        other, ["group", "stretch"]).select("page_id", "version", deleted("lines", "free", "other").alias(
+            "deleted")).where("size(deleted) > 0")
+
+
+def _version() -> Column:
+    return F.xxhash64("url", "html").alias("version")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url, text (its kept lines joined by spaces) and n_chars.
 
     A null or empty page has an empty text.  On a page with an article or main element,
-    only that element's lines are kept.
+    only that element's lines are kept.  Rows that repeat a page_id are judged one by one.
     """
 
     def text(page: pd.Series, deleted: pd.Series) -> pd.Series:
@@ -186,8 +219,8 @@ def main_text(pages: DataFrame) -> DataFrame:
             out.append(" ".join(t for i, (kind, t) in enumerate(lines) if kind == least and i not in gone))
         return pd.Series(out, dtype=object)
 
-    deleted = template_lines(pages).dropDuplicates(["page_id"]).checkpoint()
-    return pages.select("page_id", "url", "html").join(
-        broadcast_if_small(deleted, 100_000), "page_id", "left").select(
+    deleted = template_lines(pages).dropDuplicates(["page_id", "version"]).checkpoint()
+    return pages.select("page_id", "url", "html", _version()).join(
+        broadcast_if_small(deleted, 100_000), ["page_id", "version"], "left").select(
         "page_id", "url", F.pandas_udf(text, "string")("html", "deleted").alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

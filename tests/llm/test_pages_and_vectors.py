@@ -54,6 +54,27 @@ def test_template_lines_go_and_article_lines_stay(spark):
     assert html_text.main_text(pages(spark, [])).count() == 0
 
 
+def test_copies_and_editions_of_a_page_keep_their_text(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "_STRETCH", 2)
+    page = lambda *lines: "".join(f"<p>{t}</p>" for t in ("Our site", *lines, "All rights reserved"))
+    story = [f"Sentence {i} of a story that is told at some length." for i in range(6)]  # invented
+    other = "Quite another page, about the weather of the coming week and the one after it."
+    rows = [("http://a.b/x?s=1", page(*story)), ("http://a.b/x?s=2", page(*story)),
+            ("http://a.b/x/new", page(*story[:5], "A changed end.")), ("http://a.b/y", page(other)),
+            ("http://c.d/1", page(*story)), ("http://c.d/2", page(*story))]
+    table = pages(spark, rows)
+    repeated = spark.createDataFrame([(3, "http://a.b/z", page("Same id, other text, long enough to stand alone."),
+                                       "x", "y")] * 2, PAGES)
+    found = html_text.main_text(table.union(repeated)).collect()
+    texts = {}
+    for r in found:
+        texts.setdefault(r.page_id, []).append(r.text)
+    whole = " ".join(story)
+    assert texts[0] == texts[1] == [whole] and texts[2] == [" ".join(story[:5]) + " A changed end."]
+    assert sorted(texts[3]) == [other] + ["Same id, other text, long enough to stand alone."] * 2
+    assert texts[4] == texts[5] == [f"Our site {whole} All rights reserved"]  # nothing else to compare with
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(300):
