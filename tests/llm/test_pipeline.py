@@ -23,6 +23,26 @@ def test_one_document_of_each_group_stays(spark):
     assert pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
 
 
+def test_the_kept_row_of_a_repeated_id_does_not_depend_on_row_order(spark):
+    rows = [(3, words(k), "en", f"s{k}") for k in range(1, 9)]
+    kept = [pipeline.keep_one_of_each_group(spark, table(spark, rows[::way]).repartition(3), "").collect()
+            for way in (1, -1)]
+    assert [r.text for r in kept[0]] == [r.text for r in kept[1]] == [min(words(k) for k in range(1, 9))]
+
+
+def test_rejected_texts_go_whatever_their_id(spark, scratch):
+    # Made-up texts; "grubbish" stands in for abuse.
+    bad = lambda i: f"{words(i + 50)} grubbish grubbish {words(i, 5)}"
+    rows = [(i, words(i), "en", "a") for i in range(40)] + [(100 + i, bad(i), "en", "b") for i in range(40)]
+    rows += [(None, bad(41), "en", "a"), (None, words(41), "en", "a"), (7, bad(42), "en", "a"), (None, "12", "en", "a")]
+    spark.createDataFrame([(i, 1, int(i >= 100)) for i in (*range(30), *range(100, 130))],
+                          "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    docs = table(spark, rows)
+    kept = {(r.doc_id, r.text) for r in pipeline.drop_toxic(spark, docs, scratch).collect()}
+    assert {(None, words(41)), (7, words(7))} <= kept and not any("grubbish" in t for _, t in kept)
+    assert (None, "12") not in {(r.doc_id, r.text) for r in pipeline.keep_known_languages(spark, docs, "").collect()}
+
+
 def test_lettered_texts_stay_if_no_language_is_known(spark):
     docs = table(spark, [(1, words(1), None, "a"), (2, "é", None, "a"), (3, None, None, "a"), (4, "12 ?", None, "a")])
     assert {r.doc_id for r in pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2}
