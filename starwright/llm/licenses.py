@@ -95,7 +95,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     coefficient of `least` with a template, in order, with the best licence for it, and the
     best such runs of words within other passages, as far as they overlap no match; the
     other columns give the best match, the first of equals, and are null without one.
-    Null and empty texts have no matches.
+    Null and empty texts have no matches; rows that repeat a doc_id are judged each.
     """
     known = [(name, bigrams(t)) for name, texts in (templates or TEMPLATES).items() for t in texts]
     known = sorted(((len(b), name, b) for name, b in known if b), key=lambda x: x[:2])
@@ -106,15 +106,15 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
     most = max((n for n, _, _ in known), default=0) * (2 - least) / least
 
     def scan(text: str | None) -> list[dict]:
-        found, longer = [], []
+        found, runs = [], []
         for start, passage in _passages(text or ""):
-            if not fewest <= passage.count(" ") + passage.count("\n") + 1:
+            if len(passage) < fewest:
                 continue
-            whole = match(start, passage) if len(passage) <= 400 * most else []
+            own = bigrams(passage)
+            whole = match(start, passage, own)
             found += whole
             if not whole:
-                longer.append((start, passage))
-        runs = [m for start, passage in longer for m in within(start, passage)]
+                runs += within(start, passage, own)
         taken = bytearray(len(text) if runs else 0)
         for m in found if runs else []:
             taken[m["start"]:m["start"] + m["length"]] = b"\1" * m["length"]
@@ -124,8 +124,7 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
                 found.append(m)
         return sorted(found, key=lambda m: (m["start"], m["length"]))
 
-    def match(start: int, passage: str) -> list[dict]:
-        own = bigrams(passage)
+    def match(start: int, passage: str, own: frozenset) -> list[dict]:
         if not fewest <= len(own) <= most:
             return []
         best = max(((2 * len(own & b) / (len(own) + n), name) for n, name, b in known
@@ -133,10 +132,9 @@ def find_licenses(documents: DataFrame, templates: dict[str, list[str]] | None =
         return [{"license": best[1], "score": best[0], "start": start, "length": len(passage)}] if (
             best[0] >= least) else []
 
-    def within(start: int, passage: str) -> list[dict]:
+    def within(start: int, passage: str, own: frozenset) -> list[dict]:
         """Every run of words as long as a template that matches it."""
-        words = _WORD.findall(passage.lower())
-        own = anchors.intersection(zip(words, words[1:]))
+        own = anchors & own
         near = [(n, name, b) for n, name, b in known if len(own) >= least * n and len(own & b) >= least * n]
         if not near:
             return []
