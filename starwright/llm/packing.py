@@ -3,7 +3,7 @@
 Every source is a queue of its documents' tokens, served in slots of a fixed quantum.
 A queue earns tokens in proportion to its target share and is served when it is due,
 that is, when the deficit between what it has earned and what it has been given reaches
-half a slot.  When a queue is due depends only on the queues' totals, so the place of
+a part of a slot.  When a queue is due depends only on the queues' totals, so the place of
 any slot can be computed where its tokens lie: deficits carry over from window to window
 and from one partition to the next without passing tokens or state between tasks.
 """
@@ -24,7 +24,6 @@ from starwright.llm.word_tokens import forget_words, word_tokenizer
 from starwright.session import new_work_dir
 
 END_OF_DOCUMENT = 1
-_REST = "\x00rest"
 
 
 @dataclass(frozen=True)
@@ -42,15 +41,26 @@ class Layout:
     length: int
     quantum: int
 
+    def phases(self) -> np.ndarray:
+        """The part of a slot that each queue must have earned to be served, spread evenly between 0 and 1.
+
+        Queues of equal rates would otherwise all fall due at once and crowd the others out of whole windows.
+        """
+        return 0.05 + 0.9 * ((0.5 + np.arange(len(self.totals)) * (5 ** 0.5 - 1) / 2) % 1)
+
     def slot_rank(self, queue: np.ndarray, slot: np.ndarray) -> np.ndarray:
         """The number of slots of all queues served before each given slot."""
-        due = (slot + 0.5) / self.rates[queue]
+        phase = self.phases()
+        due = (slot + phase[queue]) / self.rates[queue]
         rank = np.zeros(len(slot), np.int64)
-        for other, (slots, rate) in enumerate(zip(self.totals // self.quantum, self.rates)):
+        whole = self.totals // self.quantum
+        for other in np.flatnonzero(whole):
+            slots, rate, first = whole[other], self.rates[other], phase[other]
+
             def earlier(k: np.ndarray) -> np.ndarray:
-                at = (k + 0.5) / rate
+                at = (k + first) / rate
                 return (at < due) | ((at == due) & (other < queue))
-            n = np.clip(np.ceil(due * rate - 0.5), 0, slots).astype(np.int64)
+            n = np.clip(np.ceil(due * rate - first), 0, slots).astype(np.int64)
             n -= (n > 0) & ~earlier(n - 1)
             n += (n < slots) & earlier(n)
             rank += n
@@ -118,16 +128,30 @@ class Layout:
         return pd.DataFrame({"row": r, "start": s, "length": size, "sequence_id": seq, "offset": p - base})
 
 
+def target_rates(totals: np.ndarray, shares: list[float | None]) -> np.ndarray:
+    """Tokens that each queue earns over the corpus: its share of all, or its own total if it has none given.
+
+    A queue of share 0 earns so little that it is first due when all others are empty.
+    """
+    rates = np.array([n if s is None else s * totals.sum() for n, s in zip(totals, shares)], float)
+    served = rates > 0
+    last = ((totals[served] + 1) / rates[served]).max(initial=1.0)
+    rates[~served] = 0.01 / last * np.maximum(totals[~served], 1) / totals.max(initial=1)
+    return rates
+
+
 def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048, quantum: int = 256,
-                   shares: dict[str, float] | None = None, max_queues: int = 64) -> DataFrame:
+                   shares: dict[str, float] | None = None, special_tokens: bool = True) -> DataFrame:
     """Pieces of documents with their place in sequences of at most `length` tokens.
 
     Each document (doc_id, text, source) is encoded whole and ends with one
     end-of-document id.  `shares` are the target proportions of sources; by default each
     source has its share of the corpus, so every window shows the corpus's own mixture.  A
-    source that runs out leaves its share to the others.  The `max_queues` - 1 largest
-    sources have a queue each, all others share one; null is a source too.  A null or empty
-    text is its end-of-document id alone.
+    source that runs out leaves its share to the others, and one of share 0 follows all others.
+    Every source has a queue of its own, null (the source "") too; the totals of all sources are
+    held in memory.  A null or empty text is its end-of-document id alone; rows that repeat a
+    doc_id are packed each.  `special_tokens` tells whether the string of a special token within
+    a text becomes that token.
 
     Columns: doc_id, start, length, ids (little-endian unsigned 32-bit), doc_tokens,
     sequence_id, offset, source.  `quantum` must divide `length`, a power of two.
@@ -137,7 +161,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
     spark = documents.sparkSession
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, shard, filled = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), {}
+        tokenizer, shard, filled = word_tokenizer(tokenizer_path, special_tokens), TaskContext.get().partitionId(), {}
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -159,30 +183,20 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
     ).write.option("compression", "zstd").parquet(stored)
     encoded = spark.read.parquet(stored)
 
-    per_shard = encoded.groupBy("source", "shard").agg(F.sum("tokens").alias("tokens"))
-    largest = {r.source: i for i, r in enumerate(per_shard.groupBy("source").agg(
-        F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), "source").limit(max_queues - 1).collect())}
-    queue = F.coalesce(F.create_map(*(F.lit(x) for kv in largest.items() for x in kv))[F.col("source")],
-                       F.lit(len(largest))) if largest else F.lit(0)
-    before = Window.partitionBy("queue").orderBy("shard", "source").rowsBetween(
-        Window.unboundedPreceding, -1)
-    places = per_shard.withColumn("queue", queue).withColumn(
-        "before", F.coalesce(F.sum("tokens").over(before), F.lit(0))).checkpoint()
-    totals = np.zeros(len(largest) + 1, np.int64)
-    for r in places.groupBy("queue").agg(F.sum("tokens").alias("tokens")).collect():
-        totals[r.queue] = r.tokens
-    rates = totals.astype(float)
-    if shares:
-        given = np.array([shares.get(s, 0.0) for s in largest] + [shares.get(_REST, 0.0)])
-        rates = np.where(given > 0, given * totals.sum(), rates)
-    layout = Layout(totals, np.maximum(rates, 1.0), length, quantum)
+    earlier = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    places = encoded.groupBy("source", "shard").agg(F.sum("tokens").alias("tokens")).withColumn(
+        "before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0))).checkpoint()
+    found = places.groupBy("source").agg(F.sum("tokens").alias("tokens")).orderBy("source").collect()
+    queues = {r.source: i for i, r in enumerate(found)}
+    totals = np.array([r.tokens for r in found], np.int64)
+    layout = Layout(totals, target_rates(totals, [(shares or {}).get(s) for s in queues]), length, quantum)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         forget_words()  # all texts are encoded, and the worker may run other operators next
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch[at:at + 500]
-                found = layout.pieces(part.queue.to_numpy(), (part.before + part.start).to_numpy(),
+                found = layout.pieces(part.source.map(queues).to_numpy(), (part.before + part.start).to_numpy(),
                                       part.tokens.to_numpy())
                 ids = [memoryview(np.frombuffer(i, f"<u{w}").astype("<u4")).cast("B")
                        for i, w in zip(part.ids, part.width)]
@@ -192,7 +206,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, length: int = 2048
                 yield found.assign(doc_id=rows.doc_id.to_numpy(), doc_tokens=rows.tokens.to_numpy(),
                                    source=rows.source.to_numpy()).drop(columns="row")
 
-    places = broadcast_if_small(places.select("source", "shard", "queue", "before"))
+    places = broadcast_if_small(places.select("source", "shard", "before"))
     return encoded.join(places, ["source", "shard"]).mapInPandas(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
              "offset long, source string")

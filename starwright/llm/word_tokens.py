@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 
 import numpy as np
@@ -12,17 +13,23 @@ _MARKS = tuple(".,;:!?")
 
 
 class WordTokenizer:
-    """A `tokenizers` file applied to whole texts; special-token strings are ordinary text.
+    """A `tokenizers` file applied to whole texts.
+
+    A special token's string within a text becomes that token, as in `tokenizers` itself,
+    unless `special_tokens` is false: then it is ordinary text.
 
     If the tokenizer drops the spaces between words, each distinct space-separated
     chunk is encoded once and remembered, which gives the same ids several times
     faster; a full memory is emptied.  Other tokenizers encode whole texts.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_tokens: bool = True):
         self.path = path
         self._encoder = Tokenizer.from_file(path)
-        self._encoder.encode_special_tokens = True
+        self._encoder.encode_special_tokens = not special_tokens
+        added = [re.escape(t.content) for t in self._encoder.get_added_tokens_decoder().values()
+                 if special_tokens or not t.special]
+        self._added = re.compile("|".join(added), re.IGNORECASE) if added else None
         self.small = self._encoder.get_vocab_size() <= 1 << 16
         self._by_word = self._plain("ab, Cd") == [
             t.id for word in ("ab", ",", "cd") for t in self._encoder.model.tokenize(word)]
@@ -60,7 +67,7 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """The ids of the text, as little-endian unsigned 32-bit integers."""
-        if not self._by_word:
+        if not self._by_word or self._added and self._added.search(text):
             return np.array(self._plain(text), "<u4").tobytes()
         if len(self._ids) + len(self._words) > _MEMORY:
             self.forget()
@@ -69,14 +76,15 @@ class WordTokenizer:
                          for c in text.replace("\n", " ").split(" ")])
 
 
-_loaded: dict[str, WordTokenizer] = {}
+_loaded: dict[tuple[str, bool], WordTokenizer] = {}
 
 
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, special_tokens: bool = True) -> WordTokenizer:
     """The tokenizer of a file, kept by the Python worker for its later tasks."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    key = (path, special_tokens)
+    if key not in _loaded:
+        _loaded[key] = WordTokenizer(path, special_tokens)
+    return _loaded[key]
 
 
 def forget_words() -> None:

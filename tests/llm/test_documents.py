@@ -130,11 +130,11 @@ def test_codewords_differ_in_many_bits():
 def test_packing_places_every_token_once_without_padding(spark, quantum):
     path = os.path.join(tokenizer_folder(), "word_bpe_49k.json")
     rng = random.Random(4)
-    texts = [None, "", "Σίσυφος, naïve\tDon't 12.5 ..."] + [
+    texts = [None, "", "Σίσυφος, naïve\tDon't 12.5 ...", "sea <|endoftext|>tide", "word " * 50_000] + [
         " ".join(rng.choice(["Sea", "tide,", "harbour.", "é", "42", "x-y"]) for _ in range(rng.randrange(1, 900)))
         for _ in range(60)]
     docs = documents(spark, texts, lambda i: None if i % 7 == 0 else "big" if i % 3 else f"s{i % 5}").repartition(5)
-    rows = packing.pack_documents(docs, path, length=512, quantum=quantum, max_queues=4).collect()
+    rows = packing.pack_documents(docs, path, length=512, quantum=quantum).collect()
     plain = Tokenizer.from_file(path)
     for i, text in enumerate(texts):
         ids = plain.encode(text or "", add_special_tokens=False).ids if text else []
@@ -158,6 +158,20 @@ def test_every_window_keeps_the_mixture():
     assert np.allclose(got, [0.6, 0.3, 0.1], atol=0.01)
 
 
+def test_every_source_has_its_share_of_every_window():
+    totals = np.array([50_000] * 150 + [100, 90_000])
+    shares = [None] * 149 + [0.2, None, 0.0]
+    rates = packing.target_rates(totals, shares)
+    pieces = packing.Layout(totals, rates, 2048, 256).pieces(np.arange(152), np.zeros(152, np.int64), totals)
+    places = pieces.sequence_id * 2048 + pieces.offset
+    full = pieces[pieces.sequence_id < totals.sum() // 2048].sort_values(["sequence_id", "offset"])
+    assert (places[full.index].to_numpy() == np.cumsum(full.length.to_numpy()) - full.length.to_numpy()).all()
+    early = pieces[places < 128_000].groupby("row").length.sum()
+    expected = np.append(rates[:150], 0) / rates[:150].sum() * 128_000
+    assert all(abs(early.get(i, 0) - expected[i]) <= 512 for i in range(150))
+    assert places[pieces.row == 151].min() >= totals[:150].sum() // 256 * 256 - 150 * 256
+
+
 def test_licence_notices_and_their_places(spark):
     texts = ["Some prose.\nReleased under the MIT license\nMore prose.", "licensed under CC BY-NC 4.0.", None, "",
              "A story about a driving license and other things that people carry.",
@@ -168,6 +182,33 @@ def test_licence_notices_and_their_places(spark):
     assert licenses.find_licenses(documents(spark, [])).count() == 0
 
 
+def test_licence_notices_with_any_white_space_and_in_very_long_texts(spark):
+    # Made-up texts around published notices.
+    notice = "Released under the MIT License."
+    texts = [notice.replace(" ", "\t"), notice.replace(" ", "\u00a0"), notice.replace(" ", "-"),
+             "x" * 200_000 + "\n" + notice + " " * 200_000, " ".join(f"w{i}" for i in range(300_000)) + " " + notice]
+    rows = licenses.find_licenses(documents(spark, texts)).collect()
+    assert [(r.license, r.score) for r in rows] == [("MIT", 1.0)] * 5
+
+
+def test_notices_are_those_of_comparing_every_line_with_every_template(spark):
+    rng = random.Random(5)
+    words = "Released under the MIT License ISC BSD 3-Clause Licensed CC BY 4.0 sea".split()
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randrange(1, 6))) for _ in range(300)]
+    short = {name: [t[0]] for name, t in licenses.TEMPLATES.items() if len(t[0]) < 45}
+
+    def dice(a, b):
+        a, b = ({(x, y) for x, y in zip(w, w[1:] or [""])} for w in (
+            re.findall(r"[a-z]+|\d+\.\d+|\d+", t.lower()) for t in (a, b)))
+        return 2 * len(a & b) / (len(a) + len(b))
+
+    for r in licenses.find_licenses(documents(spark, texts), short).collect():
+        best = max(dice(texts[r.doc_id], t) for ts in short.values() for t in ts)
+        whole = [m for m in r.matches if m.length == len(texts[r.doc_id])]
+        assert bool(whole) == (best >= 0.8) or r.matches and best < 0.8
+        assert not whole or best < 0.8 or math.isclose(whole[0].score, best)
+
+
 def test_licence_notices_within_longer_lines(spark):
     # Made-up notices.
     texts = ["Copyright 2020 Ann Lee. Released under the MIT License. See the file for details.",
