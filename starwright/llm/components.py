@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.joins import join_skewed
 from starwright.session import checkpoint_root
 
 
@@ -15,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     growing and need a number of rounds that is logarithmic in the longest path.  Each
     round is checkpointed; only a count and a checksum reach the driver.  Edges from a
     node to itself and repeated edges change nothing; a node that has only those is
-    not returned.
+    not returned.  The edges of a node with very many are spread over all tasks.
     """
     checkpoint_root(edges.sparkSession)
 
@@ -27,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while mark[0]:
         both = now.union(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("edges"))
+        large = join_skewed(both, lowest.checkpoint(), "a", "edges", 2 * mark[0]).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.checkpoint()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("edges")).checkpoint()
+        small = join_skewed(large, lowest, "a", "edges", 2 * mark[0]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         now, following = settle(small.union(lowest.select("a", F.col("low").alias("b"))))
         if following == mark:
             break

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.components import connected_components
-from starwright.session import checkpoint_root
+from starwright.llm.joins import broadcast_if_small
+from starwright.session import checkpoint_root, shuffle_partitions
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -66,8 +67,9 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3) ->
     bits; component_id is the smallest doc_id that links reach.  Null and empty texts
     have fingerprint 0 and are linked like any other.  Documents of one fingerprint
     are reduced to their smallest doc_id before any join, so a large group of copies
-    costs no more than one document; near copies one bit apart are merged next, so a
-    dense group yields few pairs in the variant join.
+    costs no more than one document; near copies one bit apart are merged next, and what
+    they were merged into is not compared with itself again.  Rows that repeat a doc_id
+    are returned each, in the group of their own text; a null doc_id names no group.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one deleted bit find at most 3 differing bits")
@@ -78,7 +80,8 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3) ->
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
     prints = documents.select("doc_id", simhash("text").alias("print")).checkpoint()
-    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node"))
+    nodes = prints.groupBy("print").agg(F.min("doc_id").alias("node")).repartition(
+        shuffle_partitions(documents.sparkSession), "print")
     if max_bits:
         close = nodes.select("node", "print", F.explode(F.array(*(
             F.lit(int(np.uint64(1 << i).view(np.int64))) for i in range(64)))).alias("bit")).select(
@@ -95,14 +98,25 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3) ->
         F.col("node").alias("component_id"))
 
 
-def _variant_links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs (a, b) of groups in `nodes` (print, node) that hold fingerprints within `max_bits`."""
-    variants = nodes.select("print", "node", F.explode(F.expr(
-        "flatten(transform(array(print & 4294967295, shiftrightunsigned(print, 32)), (half, h) ->"
-        " transform(sequence(0, 31), i -> shiftleft(cast(h * 32 + i as bigint), 32)"
-        " | (half & ~shiftleft(1L, i)))))")).alias("variant"))
-    left, right = variants.alias("l"), variants.alias("r")
-    return left.join(right, (F.col("l.variant") == F.col("r.variant"))
-                     & (F.col("l.node") < F.col("r.node"))
+def _variant_links(nodes: DataFrame, max_bits: int, block: int = 20_000) -> DataFrame:
+    """Pairs (a, b) of groups in `nodes` (print, node) that hold fingerprints within `max_bits`.
+
+    Variants that only one group has are passed over.  Of two fingerprints in different groups,
+    one lies outside the first group of their variant, so only those outside it are compared with
+    all; where a variant has many, they are compared in blocks of about `block`, each a task's work.
+    """
+    variants = nodes.repartition(shuffle_partitions(nodes.sparkSession), "print").select(
+        "print", "node", F.explode(F.expr(
+            "flatten(transform(array(print & 4294967295, shiftrightunsigned(print, 32)), (half, h) ->"
+            " transform(sequence(0, 31), i -> shiftleft(cast(h * 32 + i as bigint), 32)"
+            " | (half & ~shiftleft(1L, i)))))")).alias("variant"))
+    shared = variants.groupBy("variant").agg(
+        F.min("node").alias("first"), F.max("node").alias("last"),
+        F.ceil(F.count("*") / block).cast("int").alias("blocks")).where("first <> last").checkpoint()
+    found = variants.join(broadcast_if_small(shared.drop("last")), "variant").checkpoint()
+    left = found.where("node <> first").withColumn("block", F.expr("pmod(hash(print), blocks)")).alias("l")
+    right = found.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("r")
+    return left.join(right, (F.col("l.variant") == F.col("r.variant")) & (F.col("l.block") == F.col("r.block"))
+                     & (F.col("l.node") != F.col("r.node"))
                      & (F.bit_count(F.col("l.print").bitwiseXOR(F.col("r.print"))) <= max_bits)).select(
         F.col("l.node").alias("a"), F.col("r.node").alias("b"))

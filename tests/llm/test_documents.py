@@ -64,6 +64,18 @@ def test_fingerprints_and_groups_match_all_pairs(spark):
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_links_within_one_very_common_half(spark):
+    rng = random.Random(6)
+    prints = [5 << 32 | rng.getrandbits(10) << rng.choice([0, 11, 22]) for _ in range(400)]
+    prints = sorted(set(prints))
+    nodes = spark.createDataFrame([(p, i // 3) for i, p in enumerate(prints)], "print long, node long")
+    expected = {frozenset((i // 3, j // 3)) for i, p in enumerate(prints) for j, q in enumerate(prints)
+                if i // 3 != j // 3 and (p ^ q).bit_count() <= 3}
+    for block in (7, 20_000):
+        links = simhash._variant_links(nodes, 3, block).collect()
+        assert {frozenset((r.a, r.b)) for r in links} == expected
+
+
 def test_long_texts_are_hashed_across_slices():
     text = " ".join(f"w{i % 977}" for i in range(300_000))
     assert simhash.fingerprint(text) & (1 << 64) - 1 == plain_fingerprint(text)
