@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.operators import analytics as A
+from starwright.operators import customer_views as C
 from starwright.operators import dimensions as D
 from starwright.operators import quality as Q
 from starwright.operators import resample as R
@@ -117,6 +118,25 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.products_bought_together(s["fact_sales"], s["dim_products"])
 
 
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every customer for recency, frequency and revenue, to choose whom a campaign addresses."""
+    s = _star(spark, tables_dir)
+    return C.score_customers(s["fact_sales"], s["dim_customers"])
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for every customer that go best with what the customer has bought."""
+    s = _star(spark, tables_dir)
+    return C.recommend_products(s["fact_sales"], s["dim_products"], s["dim_customers"])
+
+
+def revenue_after_segment_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue in the 180 days before and after customers changed segment."""
+    s, history = _star(spark, tables_dir), read_table(spark, tables_dir, "customer_history")
+    return C.revenue_after_segment_change(
+        s["fact_sales"], s["dim_customers"], history.withColumn("StartDate", to_utc_ntz(history, "StartDate")))
+
+
 def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.revenue_restatements(read_feed(spark, tables_dir), _star(spark, tables_dir)["fact_sales"])
 
