@@ -36,11 +36,11 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four distinct sampled segmentations of every chat turn, for subword-regularised tuning.
 
-    Columns: conv_id, turn, sample, pieces, ids_crc32, log_prob, perturbed, inclusion.
+    Columns: conv_id, turn, sample, ids, pieces, ids_crc32, log_prob, perturbed, inclusion.
     """
     found = sampled_pieces.sample_segmentations(
         _table(spark, tables_dir, "conversations"), ["conv_id", "turn"], vocabulary("piece_bpe_32k.model"))
-    return found.select("conv_id", "turn", "sample", F.size("ids").alias("pieces"),
+    return found.select("conv_id", "turn", "sample", "ids", F.size("ids").alias("pieces"),
                         F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
                         "log_prob", "perturbed", "inclusion")
 

@@ -198,3 +198,14 @@ def sample_segmentations(texts: DataFrame, keys: list[str], model_file: str, sam
     kinds = ", ".join(f"`{k}` {texts.schema[k].dataType.simpleString()}" for k in keys)
     return texts.select(*keys, "text", F.abs(F.xxhash64(*keys) % (1 << 62)).alias("_seed")).mapInPandas(
         draw, f"{kinds}, sample int, ids array<int>, log_prob double, perturbed double, inclusion double")
+
+
+def decode_segmentations(segmentations: DataFrame, model_file: str) -> DataFrame:
+    """`segmentations` with column text, decoded from column ids; null ids give a null text."""
+
+    @F.pandas_udf("string")
+    def decoded(ids: pd.Series) -> pd.Series:
+        sampler = piece_sampler(model_file, 0.5)
+        return pd.Series([None if i is None else sampler.decode(i) for i in ids], dtype=object)
+
+    return segmentations.withColumn("text", decoded("ids"))

@@ -271,7 +271,7 @@ def test_segmentations_decode_to_the_text(spark):
     model = os.path.join(tokenizer_folder(), "piece_bpe_32k.model")
     texts = [" thé  cat\n☃𝒳 ", "a", "", None, "word " * 2000]
     df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "k long, text string, sample string")
-    rows = sampled_pieces.sample_segmentations(df, ["k"], model, samples=3).collect()
-    sampler = sampled_pieces.piece_sampler(model, 0.5)
-    assert all(sampler.decode(r.ids) == (texts[r.k] or "") for r in rows)
+    found = sampled_pieces.sample_segmentations(df, ["k"], model, samples=3)
+    rows = sampled_pieces.decode_segmentations(found, model).collect()
+    assert all(r.text == (texts[r.k] or "") for r in rows)
     assert len({(r.k, tuple(r.ids)) for r in rows}) == len(rows) and {r.k for r in rows} == set(range(5))
