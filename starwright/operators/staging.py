@@ -109,22 +109,24 @@ def quarantine_feed_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_lines(feed), rejected_lines(feed)
 
 
-def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool, columns: list[str] = MASTER_COLUMNS) -> DataFrame:
-    payload = [c for c in columns if c != "Row_ID"] + ARRIVAL_COLUMNS
-    winner = (
-        typed.groupBy("Row_ID")
-        .agg(pick(F.struct(*payload), arrival()).alias("_w"))
-        .select("Row_ID", "_w.*")
-    )
-    return winner if keep_arrival else winner.drop(*ARRIVAL_COLUMNS)
+def _line(columns: list[str]) -> Column:
+    """A line that compares by its arrival, so that its extremes need no separate order column."""
+    return F.struct(*ARRIVAL_COLUMNS, *[c for c in columns if c != "Row_ID"])
 
 
-def replace_by_key(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    """The typed line store ("Master"): per Row_ID the last accepted arrival.
+def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool, columns: list[str] = MASTER_COLUMNS) -> DataFrame:
+    """The `pick` (F.min or F.max) of each Row_ID's lines in arrival order.
 
     An aggregate with partial aggregation, so a Row_ID sent many times is reduced
     on the map side before the shuffle.
     """
+    payload = [c for c in columns if c != "Row_ID"] + (ARRIVAL_COLUMNS if keep_arrival else [])
+    return typed.repartition("Row_ID").groupBy("Row_ID").agg(pick(_line(columns)).alias("_w")).select(
+        "Row_ID", *[f"_w.{c}" for c in payload])
+
+
+def replace_by_key(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
+    """The typed line store ("Master"): per Row_ID the last accepted arrival."""
     return last_arrivals(accepted_lines(feed), keep_arrival)
 
 
@@ -136,12 +138,12 @@ def insert_if_absent(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
 def last_arrivals(accepted: DataFrame, keep_arrival: bool = False,
                   columns: list[str] = MASTER_COLUMNS) -> DataFrame:
     """From accepted typed lines, per Row_ID the last arrival, with some `columns` or all."""
-    return _reduce_by_row_id(accepted, F.max_by, keep_arrival, columns)
+    return _reduce_by_row_id(accepted, F.max, keep_arrival, columns)
 
 
 def first_arrivals(accepted: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """From accepted typed lines, per Row_ID the first arrival."""
-    return _reduce_by_row_id(accepted, F.min_by, keep_arrival)
+    return _reduce_by_row_id(accepted, F.min, keep_arrival)
 
 
 def first_and_last_arrivals(accepted: DataFrame) -> DataFrame:

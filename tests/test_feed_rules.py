@@ -1,15 +1,18 @@
 """What each rule of the feed does to single lines, worked out by hand.  All lines are made up."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+import starwright.jobs as jobs
 from starwright.operators import staging as S
 from starwright.operators.quality import check_unique
 from starwright.schema import FEED_COLUMNS
 from starwright.sources.tables import to_utc_ntz
+from tests.conftest import data_root
 
 GOOD = {
     "Row_ID": "7", "OrderID": "US-2020-000001", "OrderDate": "03/02/2020", "ShipDate": "05/02/2020",
@@ -87,3 +90,31 @@ def test_version_times_survive_daylight_saving(spark):
         assert df.select(to_utc_ntz(df, "t").alias("t")).first().t == dt.datetime(2021, 11, 7, 6, 30, 0, 123456)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def before_shuffle(df, key="Row_ID"):
+    """The first steps of the plan below its last shuffle by `key`, the nearest first."""
+    return df._jdf.queryExecution().simpleString().split(f"hashpartitioning({key}", 1)[1].split("\n")[1:3]
+
+
+def test_lines_are_not_sorted_before_the_shuffle(spark):
+    lines = feed(spark, {}, {"Sales": "2"})
+    for merged in (S.replace_by_key(lines), S.insert_if_absent(lines), S.upsert_staging(lines),
+                   S.first_and_last_arrivals(S.accepted_lines(lines))):
+        assert not any("Sort" in step.split("(")[0].split("[")[0] for step in before_shuffle(merged))
+
+
+def test_lines_without_a_row_id_keep_their_last_arrival(spark):
+    lines = feed(spark, {"Row_ID": "", "Sales": "1"}, {"Row_ID": "", "Sales": "2"}, {"Row_ID": None, "Sales": "3"}, {})
+    assert sorted((str(r.Row_ID), r.Sales.strip()) for r in S.upsert_staging(lines).collect())[:1] == [("", "2")]
+    assert S.upsert_staging(lines).count() == 3
+
+
+def test_customers_are_described_without_shuffling_whole_lines(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    assert not any("ProductName" in step for step in before_shuffle(jobs.customer_snapshot(spark, tables))[:1])
+
+
+def test_facts_are_built_without_shuffling_unused_columns(spark):
+    tables = os.path.join(data_root(), "sf0.001")
+    assert "AS Segment" not in before_shuffle(jobs.build_fact_sales(spark, tables))[0]
