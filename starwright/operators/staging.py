@@ -171,12 +171,11 @@ def without_files(accepted: DataFrame, facts: DataFrame, withdrawn: Column) -> D
 
 def upsert_staging(feed: DataFrame) -> DataFrame:
     """Text staging: per Row_ID text the last arriving line, nothing typed or validated."""
-    payload = [c for c in FEED_COLUMNS if c != "Row_ID"] + ARRIVAL_COLUMNS
-    return (
-        feed.groupBy("Row_ID")
-        .agg(F.max_by(F.struct(*payload), arrival()).alias("_w"))
-        .select("Row_ID", "_w.*")
-    )
+    line = [f"_w.{c}" for c in FEED_COLUMNS if c != "Row_ID"] + [f"_w.{c}" for c in ARRIVAL_COLUMNS]
+    # Lines without a Row_ID are one group, which may be large: each task reduces its own first.
+    unnamed = feed.where(is_blank("Row_ID")).groupBy("Row_ID").agg(F.max(_line(FEED_COLUMNS)).alias("_w"))
+    return _reduce_by_row_id(feed.where(~is_blank("Row_ID")), F.max, True, FEED_COLUMNS).unionByName(
+        unnamed.select("Row_ID", *line))
 
 
 def add_if_absent(master: DataFrame, batch: DataFrame) -> DataFrame:
