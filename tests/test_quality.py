@@ -72,3 +72,11 @@ def test_only_unseen_members_are_appended(spark):
     assert rows(D.append_customers(known, lines, "2022-01-01"), "CustomerKey", "CustomerID", "IsCurrent") == [
         (1, "AB-00001", False), (2, "c3", True)]
     assert S.retype_columns(places.replace("Ashby", "x")).schema["PostalCode"].dataType.typeName() == "long"
+
+
+def test_drift_counts_copies_once_and_shuffles_no_texts(spark):
+    lines = feed(spark, {}, {"Row_ID": "8"}, {"Row_ID": "x"}, {"Row_ID": "7"})
+    facts = spark.createDataFrame([(7,)], "Row_ID long")
+    found = Q.feed_file_drift(lines.union(lines), facts)
+    assert rows(found) == [("2020_00.csv", 4, 1, 3, 1, 1)]
+    assert "SortAggregate" not in found._jdf.queryExecution().simpleString()
