@@ -48,12 +48,12 @@ def _members_source(spark, tables_dir, columns: list[str], yearly_only=False) ->
     return S.last_arrivals(S.accepted_lines(S.yearly_files(feed) if yearly_only else feed), columns=columns)
 
 
-def _stored(spark, df: DataFrame) -> DataFrame:
 def _customer_lines(spark, tables_dir) -> DataFrame:
     """What the line store says of customers, with the arrival of each line."""
     return S.last_arrivals(S.accepted_lines(read_feed(spark, tables_dir)), True, CUSTOMER_COLUMNS)
 
 
+def _stored(spark, df: DataFrame) -> DataFrame:
     """Checkpoint an input that a job reads several times, so the feed is typed once."""
     from starwright.session import checkpoint_root
     checkpoint_root(spark)
@@ -282,13 +282,11 @@ def append_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    master = S.replace_by_key(read_feed(spark, tables_dir), keep_arrival=True)
-    return D.customer_snapshot(master)
+    return D.customer_snapshot(_customer_lines(spark, tables_dir))
 
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    master = S.replace_by_key(read_feed(spark, tables_dir), keep_arrival=True)
-    snapshot = _stored(spark, D.customer_snapshot(master))
+    snapshot = _stored(spark, D.customer_snapshot(_customer_lines(spark, tables_dir)))
     return D.scd2_merge(_star(spark, tables_dir)["dim_customers"], snapshot)
 
 
