@@ -1,18 +1,18 @@
 """What each rule of the feed does to single lines, worked out by hand.  All lines are made up."""
 
 import datetime as dt
-import os
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 import starwright.jobs as jobs
+from starwright.operators import dimensions as D
 from starwright.operators import staging as S
+from starwright.operators.facts import build_fact_sales
 from starwright.operators.quality import check_unique
 from starwright.schema import FEED_COLUMNS
 from starwright.sources.tables import to_utc_ntz
-from tests.conftest import data_root
 
 GOOD = {
     "Row_ID": "7", "OrderID": "US-2020-000001", "OrderDate": "03/02/2020", "ShipDate": "05/02/2020",
@@ -110,11 +110,13 @@ def test_lines_without_a_row_id_keep_their_last_arrival(spark):
     assert S.upsert_staging(lines).count() == 3
 
 
-def test_customers_are_described_without_shuffling_whole_lines(spark):
-    tables = os.path.join(data_root(), "sf0.001")
-    assert not any("ProductName" in step for step in before_shuffle(jobs.customer_snapshot(spark, tables))[:1])
-
-
-def test_facts_are_built_without_shuffling_unused_columns(spark):
-    tables = os.path.join(data_root(), "sf0.001")
-    assert "AS Segment" not in before_shuffle(jobs.build_fact_sales(spark, tables))[0]
+def test_customers_and_facts_shuffle_only_their_columns(spark, scratch):
+    lines = feed(spark, {}, {"Row_ID": "8"})
+    master = S.replace_by_key(lines)
+    star = {"feed_lines": lines, "dim_products": D.build_dim_products(master),
+            "dim_customers": D.build_dim_customers(master), "dim_geography": D.build_dim_geography(master)}
+    star["fact_sales"] = build_fact_sales(master, *list(star.values())[1:])
+    for name, table in star.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert "ProductName" not in before_shuffle(jobs.customer_snapshot(spark, scratch))[0]
+    assert "AS Segment" not in before_shuffle(jobs.build_fact_sales(spark, scratch))[0]
