@@ -37,6 +37,26 @@ def test_export_round_trip_is_exact(spark, scratch):
     assert read_back_typed(spark, [f"{scratch}/feed/2019.csv"]).count() == 3
 
 
+def _shuffles(df):
+    df.write.format("noop").mode("overwrite").save()
+    plan = df._jdf.queryExecution().executedPlan()
+    return [line for line in plan.toString().splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+
+
+def test_feed_files_are_read_without_a_shuffle(spark, scratch):
+    names = export_feed(spark.createDataFrame(AWKWARD, MASTER_SCHEMA), f"{scratch}/feed")
+    assert _shuffles(read_back_typed(spark, [f"{scratch}/feed/{n}" for n in names])) == []
+
+
+def test_lines_are_exported_by_the_tasks_that_hold_them(spark, scratch):
+    master = spark.createDataFrame(AWKWARD, MASTER_SCHEMA).where("Row_ID < 3").repartition(2, F.col("Row_ID") % 2)
+    master = master.unionByName(master.withColumn("Row_ID", F.col("Row_ID") + 10))
+    assert export_feed(master, f"{scratch}/feed") == ["2019.csv"]
+    parts = [f for _, _, found in os.walk(f"{scratch}/feed/2019.csv") for f in found if f.startswith("part-")]
+    assert len(parts) > 1
+    assert read_back_typed(spark, [f"{scratch}/feed/2019.csv"]).count() == 4
+
+
 def test_change_file_is_overwritten(spark, scratch):
     master = spark.createDataFrame(AWKWARD, MASTER_SCHEMA)
     export_feed(master, f"{scratch}/feed", change_file="train_changes.csv")
