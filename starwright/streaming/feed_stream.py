@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.operators.staging import arrival, quarantine_feed_lines
+from starwright.operators.staging import last_arrivals, quarantine_feed_lines
 from starwright.schema import FEED_TEXT_SCHEMA, MASTER_COLUMNS
 
 
@@ -90,11 +90,7 @@ def _reduced(spark: SparkSession, store_dir: str) -> DataFrame:
     if base is not None:
         lines = spark.read.parquet(base["path"]).select(*cols).unionByName(
             lines.where(F.col("batch_id") > base["upto"]).select(*cols))
-    payload = [c for c in cols if c != "Row_ID"]
-    return (
-        lines.groupBy("Row_ID").agg(F.max_by(F.struct(*payload), arrival()).alias("_w"))
-        .select("Row_ID", "_w.*")
-    )
+    return last_arrivals(lines, keep_arrival=True)
 
 
 def read_line_store(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -121,6 +121,14 @@ def test_stream_restarts_without_loss_or_double_apply(spark, scratch):
     assert got.where("Segment = 'Changed'").count() == 9  # line 7 of the change file is rejected
 
 
+def test_line_store_shuffles_lines_before_reducing_them(spark, scratch):
+    _landing_feed(spark).write.parquet(f"{scratch}/landing")
+    start_feed_stream(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt").awaitTermination()
+    plan = read_line_store(spark, f"{scratch}/store")._jdf.queryExecution().sparkPlan().toString()
+    # Reducing first would sort, and on large files spill, all lines in the tasks that read them.
+    assert plan.index("Aggregate") < plan.index("Exchange") and "REPARTITION_BY_COL" in plan
+
+
 def test_files_with_other_headers_and_odd_names_are_staged_together(spark, scratch):
     swapped = HEADER.replace("Row ID,Order ID", "Order ID,Row ID")
     _write(f"{scratch}/in/a b+c%é.csv", HEADER + LINE.format(rid=1))
