@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starwright.operators.staging import replace_by_key
 from starwright.schema import FEED_COLUMNS, MASTER_COLUMNS, MASTER_SCHEMA
 from starwright.sources.csv_files import export_feed, read_back_typed, stage_csv_files
+from starwright.sources.line_store import LineStore
+from starwright.sources.snapshots import Warehouse
 from starwright.streaming.feed_stream import compact_line_store, read_line_store, start_feed_stream
 
 # Made-up order lines with the awkward text a feed carries.
@@ -57,6 +59,14 @@ def test_lines_are_exported_by_the_tasks_that_hold_them(spark, scratch):
     assert read_back_typed(spark, [f"{scratch}/feed/2019.csv"]).count() == 4
 
 
+def test_a_run_of_the_line_store_is_written_by_the_tasks_that_hold_its_lines(spark, scratch):
+    lines = spark.createDataFrame(AWKWARD, MASTER_SCHEMA).selectExpr("*", "'2019_00.csv' file_name", "Row_ID line_no")
+    warehouse = Warehouse(spark, scratch)
+    added = LineStore(warehouse).add(warehouse.begin(), lines.where("Row_ID = 1").unionByName(lines.where("Row_ID = 2")))
+    assert sorted(r.Row_ID for r in added.collect()) == [1, 2]
+    assert len(added.inputFiles()) == 2
+
+
 def test_change_file_is_overwritten(spark, scratch):
     master = spark.createDataFrame(AWKWARD, MASTER_SCHEMA)
     export_feed(master, f"{scratch}/feed", change_file="train_changes.csv")
