@@ -17,6 +17,10 @@ from starwright.schema import (
     ARRIVAL_COLUMNS, DIM_GEOGRAPHY_COLUMNS, FEED_COLUMNS, MASTER_COLUMNS, REQUIRED_COLUMNS,
 )
 
+# Bits that mark repeated Row_IDs.
+_MARKS = 1 << 26
+
+
 def arrival() -> Column:
     """Arrival order of a landed line: file name, then line number."""
     return F.struct(F.col("file_name"), F.col("line_no"))
@@ -114,25 +118,55 @@ def _line(columns: list[str]) -> Column:
     return F.struct(*ARRIVAL_COLUMNS, *[c for c in columns if c != "Row_ID"])
 
 
+def split_repeated(lines: DataFrame, row_id: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """`lines` whose Row_ID no other line has, and the rest, which may hold some more of the former.
+
+    Most Row_IDs come once, and those lines need no shuffle.  Only Row_IDs are shuffled to find the
+    repeated ones.  Each of these sets one of _MARKS bits, and every task gets the bits in words of 64,
+    so what is sent to it is bounded however many there are.  `row_id` tells the Row_ID of an untyped line.
+    """
+    key = F.col("Row_ID") if row_id is None else row_id
+    mark = F.pmod(F.xxhash64(F.col("_id")), F.lit(_MARKS))
+    bit = F.pmod("_mark", F.lit(64)).cast("int")
+    repeated = lines.select(key.alias("_id")).where("_id IS NOT NULL").repartition("_id").groupBy("_id").count().where(
+        "count > 1").select(mark.alias("_mark"))
+    words = repeated.groupBy(F.shiftright("_mark", 6).alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = lines.withColumn("_id", key).withColumn("_mark", mark).withColumn("_word", F.shiftright("_mark", 6)).join(
+        F.broadcast(words), "_word", "left")
+    again = F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))
+    return marked.where(~again).select(*lines.columns), marked.where(again).select(*lines.columns)
+
+
+def _payload(keep_arrival: bool, columns: list[str]) -> list[str]:
+    return [c for c in columns if c != "Row_ID"] + (ARRIVAL_COLUMNS if keep_arrival else [])
+
+
 def _reduce_by_row_id(typed: DataFrame, pick, keep_arrival: bool, columns: list[str] = MASTER_COLUMNS) -> DataFrame:
     """The `pick` (F.min or F.max) of each Row_ID's lines in arrival order.
 
     A file has a Row_ID once, so reducing lines before the shuffle would save few of them, but
     would sort, and on large files spill, all of them.
     """
-    payload = [c for c in columns if c != "Row_ID"] + (ARRIVAL_COLUMNS if keep_arrival else [])
     return typed.repartition("Row_ID").groupBy("Row_ID").agg(pick(_line(columns)).alias("_w")).select(
-        "Row_ID", *[f"_w.{c}" for c in payload])
+        "Row_ID", *[f"_w.{c}" for c in _payload(keep_arrival, columns)])
+
+
+def _merge_feed(feed: DataFrame, reduce, keep_arrival: bool) -> DataFrame:
+    # Lines are split before they are typed, so each is typed once.
+    once, rest = split_repeated(feed, parse_row_id("Row_ID"))
+    return accepted_lines(once).select("Row_ID", *_payload(keep_arrival, MASTER_COLUMNS)).unionByName(
+        reduce(accepted_lines(rest), keep_arrival))
 
 
 def replace_by_key(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """The typed line store ("Master"): per Row_ID the last accepted arrival."""
-    return last_arrivals(accepted_lines(feed), keep_arrival)
+    return _merge_feed(feed, last_arrivals, keep_arrival)
 
 
 def insert_if_absent(feed: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Per Row_ID the first accepted arrival; later arrivals of a known Row_ID are ignored."""
-    return first_arrivals(accepted_lines(feed), keep_arrival)
+    return _merge_feed(feed, first_arrivals, keep_arrival)
 
 
 def last_arrivals(accepted: DataFrame, keep_arrival: bool = False,

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import starwright.jobs as jobs
+from starwright.functions.parsing import parse_row_id
 from starwright.operators import dimensions as D
 from starwright.operators import staging as S
 from starwright.operators.facts import build_fact_sales
@@ -104,6 +105,16 @@ def test_lines_are_not_sorted_before_the_shuffle(spark):
         assert not any("Sort" in step.split("(")[0].split("[")[0] for step in before_shuffle(merged))
 
 
+def test_only_lines_of_repeated_row_ids_are_shuffled(spark):
+    lines = feed(spark, {}, {"Row_ID": "8"}, {"Row_ID": "007", "Sales": "2"}, {"Row_ID": "x"}, {"Row_ID": "x"})
+    once, rest = S.split_repeated(lines, parse_row_id("Row_ID"))
+    assert sorted(r.Row_ID for r in rest.collect()) == ["007", "7"]
+    assert sorted(r.Row_ID for r in once.collect()) == ["8", "x", "x"]
+    for merged, sales in ((S.insert_if_absent(lines), "12.3457"), (S.replace_by_key(lines), "2.0000")):
+        assert sorted((r.Row_ID, str(r.Sales)) for r in merged.collect()) == [(7, sales), (8, "12.3457")]
+        assert merged._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 def test_lines_without_a_row_id_keep_their_last_arrival(spark):
     lines = feed(spark, {"Row_ID": "", "Sales": "1"}, {"Row_ID": "", "Sales": "2"}, {"Row_ID": None, "Sales": "3"}, {})
     assert sorted((str(r.Row_ID), r.Sales.strip()) for r in S.upsert_staging(lines).collect())[:1] == [("", "2")]
